@@ -10,11 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import as_column
+from quarry.functions.text import WHITESPACE
 
 # A plain decimal number after the currency sign and thousands separators are removed.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A calendar date written as yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def money_text(col) -> Column:
@@ -71,6 +72,6 @@ def whole_number(col) -> Column:
     '25', ' 25', '+25', '25.0' and '-3' read; '25.5', '1e2', 'twenty-five' and
     digits of other scripts give NULL.
     """
-    text = F.regexp_replace(as_column(col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?$", 1)
-    return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?$"), digits.try_cast("bigint"))
+    text = F.regexp_replace(as_column(col), rf"^{WHITESPACE}+|{WHITESPACE}+\z", "")
+    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?\z", 1)
+    return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?\z"), digits.try_cast("bigint"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType
 from quarry.operators import json_docs as J
 
 JSONLD_SCRIPT = r"(?is)<script\b[^>]*\btype\s*=\s*[\"']?application/ld\+json[\"']?[^>]*>(.*?)</script"
-ISO_DURATION = r"^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?$"
+ISO_DURATION = r"^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?\z"
 
 JSONLD_SCHEMA = (
     "page_id bigint, rank int, title string, rating double, votes bigint, genre string, "

@@ -40,9 +40,9 @@ def get_number(v: Column, path: str, target: str = "double") -> Column:
     value = get_variant(v, path)
     k = kind(value)
     text = F.try_variant_get(value, "$", "string")
-    numeric_text = F.regexp_replace(text, r"^\s+|\s+$", "").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    numeric_text = F.regexp_replace(text, r"^\s+|\s+\z", "").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
     as_number = F.when(k.isin(*NUMERIC_KINDS) | k.startswith("DECIMAL"), F.try_variant_get(value, "$", target))
-    from_text = F.when((k == "STRING") & numeric_text, F.regexp_replace(text, r"^\s+|\s+$", "").try_cast(target))
+    from_text = F.when((k == "STRING") & numeric_text, F.regexp_replace(text, r"^\s+|\s+\z", "").try_cast(target))
     return F.coalesce(as_number, from_text)
 
 

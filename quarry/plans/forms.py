@@ -70,7 +70,7 @@ def form_validation_routing(spark: SparkSession, root: str) -> DataFrame:
 def day_trait_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Label and seven numbered traits for each form's day of birth, or a status."""
     day_text = strip_space("birth_day")
-    numeric = F.coalesce(day_text.rlike(r"^[+-]?\p{Nd}+$"), F.lit(False))
+    numeric = F.coalesce(day_text.rlike(r"^[+-]?\p{Nd}+\z"), F.lit(False))
     number = ascii_digits(day_text).try_cast("decimal(38,0)")
     in_range = number.between(1, 31)
     status = F.when(~numeric, "not numeric").when(F.coalesce(in_range, F.lit(False)), "ok").otherwise("out of range")
