@@ -1,0 +1,68 @@
+"""Streaming jobs over the stored tables, each run, stopped and restarted from its
+checkpoint; the functions return the final table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.plans.storage import SALES_SCHEMA, clean_sales
+from quarry.session import work_dir
+from quarry.sources.csv_files import write_plain_csv
+from quarry.sources.tables import read_table
+from quarry.streaming import jobs
+
+CSV_FILES = 12
+
+
+def split_sales_csv(spark: SparkSession, root: str, incoming: str, files: int = CSV_FILES) -> None:
+    """Write the sales rows as ``files`` headered CSV files, in row order.
+
+    Rows are numbered in scan order and range-partitioned on that number, so each file
+    holds a contiguous run of rows.
+    """
+    rows = read_table(spark, root, "shop_orders").select(*SALES_SCHEMA.fieldNames())
+    numbered = rows.withColumn("_n", F.monotonically_increasing_id())
+    ordered = numbered.repartitionByRange(files, "_n").sortWithinPartitions("_n").drop("_n")
+    write_plain_csv(ordered, incoming)
+
+
+def sales_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sales CSV files into the cleaned table, stopping once and restarting."""
+    out = work_dir(spark, "sales-stream")
+    incoming = f"{out}/incoming"
+    split_sales_csv(spark, root, incoming)
+    jobs.ingest_sales_csv(spark, incoming, out, SALES_SCHEMA, clean_sales, stop_after_batches=3)
+    jobs.ingest_sales_csv(spark, incoming, out, SALES_SCHEMA, clean_sales)
+    return spark.read.parquet(f"{out}/sales").drop("batch")
+
+
+def _source(spark: SparkSession, root: str, name: str):
+    return (root, f"{name}.parquet"), read_table(spark, root, name).schema
+
+
+def post_stream_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily distinct-post counts per hashtag, maintained from the post stream."""
+    out = work_dir(spark, "hashtags")
+    path, schema = _source(spark, root, "text_posts")
+    jobs.count_hashtags(spark, path, schema, out)
+    jobs.count_hashtags(spark, path, schema, out)
+    return jobs.latest_version(spark, f"{out}/counts")
+
+
+def quote_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest valid price per symbol, upserted from the quote response stream."""
+    out = work_dir(spark, "quotes")
+    path, schema = _source(spark, root, "api_responses")
+    jobs.upsert_latest_quotes(spark, path, schema, out)
+    jobs.upsert_latest_quotes(spark, path, schema, out)
+    return jobs.latest_version(spark, f"{out}/latest").select("symbol", "price", "requested_at", "response_id")
+
+
+def mail_stream_previews(spark: SparkSession, root: str) -> DataFrame:
+    """A preview row per distinct message of the mailbox feed, kept across restarts."""
+    out = work_dir(spark, "mail-stream")
+    path, schema = _source(spark, root, "mail_messages")
+    jobs.preview_mail_stream(spark, path, schema, out)
+    jobs.preview_mail_stream(spark, path, schema, out)
+    return spark.read.parquet(f"{out}/previews")
