@@ -45,13 +45,14 @@ def filter_values(df: DataFrame, col: str, allowed: Sequence) -> DataFrame:
 def category_contribution(df: DataFrame, year: int) -> DataFrame:
     """Each category's total in ``year`` and its percentage of the year's total.
 
-    The year's total is summed from the per-category totals, so the rows are scanned
-    and aggregated once; the one-row total is broadcast to the category rows.
+    The rows are scanned and aggregated once. The year's total is summed over the
+    per-category totals, a table with one row per category, so the window that
+    spreads it to every category row runs over that small table only.
     """
     totals = sales_by(filter_year(df, "order_date", year), "product_category", "category_total")
-    grand = totals.agg(F.sum("category_total").alias("year_total"))
-    share = F.round(F.try_divide(F.col("category_total") * F.lit(100), F.col("year_total")), 2)
-    return totals.crossJoin(F.broadcast(grand)).select(
+    year_total = F.sum("category_total").over(Window.partitionBy())
+    share = F.round(F.try_divide(F.col("category_total") * F.lit(100), year_total), 2)
+    return totals.select(
         "product_category",
         "category_total",
         share.cast(MONEY_TOTAL).alias("percentage_contribution"),

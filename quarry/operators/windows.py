@@ -31,10 +31,14 @@ _NULL_FIRST_CODE = -1
 _NULL_LAST_CODE = 1 << 30
 
 
-def _quantile_cuts(df: DataFrame, col: str, keys: list[str], n: int, name: str) -> DataFrame:
-    fractions = F.array(*[F.lit(i / n) for i in range(1, n)])
-    agg = F.array_distinct(F.percentile_approx(F.col(col), fractions, 10000)).alias(name)
-    return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
+def _quantile_cuts(df: DataFrame, cols: dict[str, int], keys: list[str]) -> DataFrame:
+    """One aggregate giving, per key, the distinct approximate quantile cut points of
+    each column in ``cols`` (column -> number of pieces), named ``__cuts_<column>``."""
+    aggs = []
+    for col, n in cols.items():
+        fractions = F.array(*[F.lit(i / n) for i in range(1, n)])
+        aggs.append(F.array_distinct(F.percentile_approx(F.col(col), fractions, 10000)).alias(f"__cuts_{col}"))
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
 
 def _join_small(big: DataFrame, small: DataFrame, keys: list[str], bounded: bool) -> DataFrame:
@@ -68,30 +72,32 @@ def order_positions(
     """
     keys = list(partition_by)
     v = F.col(value)
-    cuts = _quantile_cuts(df, value, keys, buckets, "__cuts")
-    rows = _join_small(df, cuts, keys, bounded=not keys)
+    wanted = {value: buckets}
+    if tiebreak is not None and tiebreak != value:
+        wanted[tiebreak] = splits
+    rows = _join_small(df, _quantile_cuts(df, wanted, keys), keys, bounded=not keys)
+    cuts = F.col(f"__cuts_{value}")
 
     # Bucket code: increases along the requested order; NULL values form their own bucket.
     if descending:
-        passed = F.size(F.filter(F.col("__cuts"), lambda b: b > v))
+        passed = F.size(F.filter(cuts, lambda b: b > v))
     else:
-        passed = F.size(F.filter(F.col("__cuts"), lambda b: b < v))
-    is_point = F.coalesce(F.array_contains(F.col("__cuts"), v), F.lit(False))
+        passed = F.size(F.filter(cuts, lambda b: b < v))
+    is_point = F.coalesce(F.array_contains(cuts, v), F.lit(False))
     null_code = _NULL_FIRST_CODE if nulls_first else _NULL_LAST_CODE
     code = F.when(v.isNull(), F.lit(null_code)).otherwise(passed * 2 + is_point.cast("int"))
     point = v.isNull() | is_point
     rows = rows.withColumn("__code", code.cast("int")).withColumn("__point", point)
 
-    split_col = tiebreak
-    if split_col is not None:
-        split_cuts = _quantile_cuts(df, split_col, keys, splits, "__split_cuts")
-        rows = _join_small(rows, split_cuts, keys, bounded=not keys)
-        t = F.col(split_col)
-        sub = F.when(F.col("__point"), F.coalesce(F.size(F.filter(F.col("__split_cuts"), lambda b: b < t)), F.lit(0)))
-        rows = rows.withColumn("__sub", F.coalesce(sub, F.lit(0)).cast("int")).drop("__split_cuts")
+    if len(wanted) > 1:
+        # Rows of a point bucket all tie; split them by the tie-breaker's quantiles.
+        t = F.col(tiebreak)
+        split_cuts = F.col(f"__cuts_{tiebreak}")
+        sub = F.when(F.col("__point"), F.coalesce(F.size(F.filter(split_cuts, lambda b: b < t)), F.lit(0)))
+        rows = rows.withColumn("__sub", F.coalesce(sub, F.lit(0)).cast("int"))
     else:
         rows = rows.withColumn("__sub", F.lit(0))
-    rows = rows.drop("__cuts")
+    rows = rows.drop(*[f"__cuts_{c}" for c in wanted])
 
     seg_keys = keys + ["__code", "__sub"]
     segments = rows.groupBy(*seg_keys).agg(
