@@ -54,7 +54,6 @@ def merge_items(spark: SparkSession, page_rows: DataFrame, table: str) -> DataFr
     """
     import uuid
 
-    from py4j.protocol import Py4JJavaError  # noqa: F401
 
     items = C.jsonld_items(page_rows.select("page_id", "html")).join(page_rows.select("page_id", "fetched_at"), "page_id")
     item_id = F.nullif(F.regexp_extract("url", r"/title/(tt[0-9]+)", 1), F.lit(""))

@@ -208,7 +208,7 @@ def sale_line_arithmetic(spark: SparkSession, root: str) -> DataFrame:
     return derive_line_arithmetic(shop_orders(spark, root))
 
 
-# ---- reference SQL, for DuckDB over a table named shop_orders ----
+# ---- the same results as SQL, for DuckDB over a table named shop_orders ----
 
 _CLEAN = r"""
 cleaned AS (

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by exact round trips, restarts and brute force."""
+"""Jobs without an SQL statement of their result, checked by round trips, restarts and brute force."""
 
 from __future__ import annotations
 
