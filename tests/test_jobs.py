@@ -111,3 +111,53 @@ def test_keyed_append_keeps_keys_unique(spark, medium):
     accepted = out.where("outcome = 'accepted'")
     assert accepted.select("employee_id").distinct().count() == accepted.count()
     assert accepted.where(F.col("hire_day").isNull()).count() == 0
+
+
+def test_day_trait_lookup_matches_python(spark, small):
+    import unicodedata
+
+    from quarry.plans import forms
+
+    traits = {}
+    for r in storage.read_table(spark, small, "day_traits").collect():
+        for d in r.days:
+            traits[d] = (r.label, list(r.traits))
+    want = []
+    for r in forms.forms(spark, small).collect():
+        text = (r.birth_day or "").strip() if r.birth_day is not None else None
+        body = text[1:] if text and text[0] in "+-" else text
+        numeric = bool(body) and all(unicodedata.category(c) == "Nd" for c in body)
+        if text is None or not numeric:
+            want.append((r.form_id, None, None, None, "not numeric"))
+            continue
+        day = int(text)
+        if not 1 <= day <= 31:
+            want.append((r.form_id, None, None, None, "out of range"))
+            continue
+        label, ts = traits[day]
+        want += [(r.form_id, i + 1, label, t, "ok") for i, t in enumerate(ts)]
+    assert same_rows(forms.day_trait_lookup(spark, small).collect(), want)
+
+
+def test_approximate_percentiles_within_rank_error(spark, medium):
+    from quarry.plans import staff
+
+    exact = sorted(r.salary for r in storage.read_table(spark, medium, "staff").collect() if r.salary is not None)
+    row = staff.salary_median_approx(spark, medium).first()
+    n = len(exact)
+    assert row.n == n
+    k = (n + 1) // 2
+    near = exact[max(0, k - 1 - n // 100): k + n // 100]
+    assert row.approx_median in near
+    got = {r.api: r for r in api.api_latency_percentiles_approx(spark, medium).collect()}
+    lat = collections.defaultdict(list)
+    for r in storage.read_table(spark, medium, "api_responses").collect():
+        if r.elapsed_ms is not None:
+            lat[r.api].append(r.elapsed_ms)
+    for name, values in lat.items():
+        values.sort()
+        m = len(values)
+        for p in (50, 95, 99):
+            k = next(i for i in range(1, m + 1) if i / m >= p / 100)
+            window = values[max(0, k - 1 - m // 100): k + m // 100]
+            assert getattr(got[name], f"p{p}") in window
