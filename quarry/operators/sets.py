@@ -1,0 +1,35 @@
+"""Set operations on rows and within array columns."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarry.functions.columns import as_column
+
+
+def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows in either input, each once (columns matched by name)."""
+    return a.unionByName(b).distinct()
+
+
+def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows present in both inputs, each once; NULLs compare equal."""
+    return a.intersect(b)
+
+
+def deduplicate(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Distinct values of ``cols`` (all columns by default); equal copies collapse to one.
+
+    Copies are combined inside each task before the shuffle, so a value repeated a
+    great many times moves once per task.
+    """
+    return df.select(*(cols or df.columns)).distinct()
+
+
+def array_set_ops(a, b) -> dict[str, Column]:
+    """Union and intersection of two array columns, each without repeats."""
+    x, y = as_column(a), as_column(b)
+    return {"union": F.array_union(x, y), "intersection": F.array_intersect(x, y), "distinct": F.array_distinct(x)}
