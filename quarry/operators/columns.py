@@ -90,3 +90,39 @@ def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = True) -> D
 def days_since(df: DataFrame, date_col: str, as_of: str, name: str = "days_since") -> DataFrame:
     """Whole calendar days from ``date_col`` to the date ``as_of`` (yyyy-MM-dd)."""
     return df.withColumn(name, F.datediff(F.to_date(F.lit(as_of)), F.col(date_col)).cast("int"))
+
+
+def normalize_case(col, mode: str) -> Column:
+    """'lower', 'upper', 'title' (by letter runs) or 'swapcase' of a text column."""
+    from quarry.functions.text import letter_title, swap_case
+
+    c = as_column(col)
+    forms = {"lower": F.lower, "upper": F.upper, "title": letter_title, "swapcase": swap_case}
+    return forms[mode](c)
+
+
+def reshape_text(col, op: str, *args) -> Column:
+    """'head' (first n code points), 'last', 'reverse', 'repeat' (joined by a separator)
+    or 'strip' (white space of any kind) of a text column."""
+    from quarry.functions.text import strip_space
+
+    c = as_column(col)
+    if op == "head":
+        return F.substring(c, 1, args[0])
+    if op == "last":
+        return F.substring(c, -1, 1)
+    if op == "reverse":
+        return F.reverse(c)
+    if op == "repeat":
+        times, sep = args
+        return F.array_join(F.array_repeat(c, times), sep)
+    if op == "strip":
+        return strip_space(c)
+    raise ValueError(f"unknown text operation {op}")
+
+
+def format_line(template: str, *cols) -> Column:
+    """Fill a ``%s`` template with text columns; NULL when any value is NULL."""
+    values = [as_column(c) for c in cols]
+    any_null = F.greatest(F.lit(False), *[v.isNull() for v in values])
+    return F.when(~any_null, F.format_string(template, *values))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import clean_money
-from quarry.functions.text import strip_space
 from quarry.operators import sales as ops
 from quarry.operators.aggregates import distinct_values, group_count, row_count, top_k
 from quarry.sources.tables import read_table
@@ -190,14 +189,15 @@ def order_id_parity(spark: SparkSession, root: str) -> DataFrame:
 def product_text_reshape(spark: SparkSession, root: str) -> DataFrame:
     """Head, last character, reversal, doubling and stripping of each distinct product name."""
     names = shop_orders(spark, root).select("product").where(F.col("product").isNotNull()).distinct()
-    p = F.col("product")
+    from quarry.operators.columns import reshape_text
+
     return names.select(
         "product",
-        F.substring(p, 1, 5).alias("head"),
-        F.substring(p, -1, 1).alias("last_char"),
-        F.reverse(p).alias("reversed"),
-        F.concat(p, F.lit("-"), p).alias("doubled"),
-        strip_space(p).alias("stripped"),
+        reshape_text("product", "head", 5).alias("head"),
+        reshape_text("product", "last").alias("last_char"),
+        reshape_text("product", "reverse").alias("reversed"),
+        reshape_text("product", "repeat", 2, "-").alias("doubled"),
+        reshape_text("product", "strip").alias("stripped"),
     )
 
 

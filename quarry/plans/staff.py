@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import letter_title, swap_case
 from quarry.operators import windows as W
-from quarry.operators.columns import days_since
+from quarry.operators.columns import days_since, format_line, normalize_case
 from quarry.sources.tables import read_table
 
 PERSON = ["employee_id", "first_name", "last_name", "salary"]
@@ -147,20 +146,16 @@ def staff_days_since_hire(spark: SparkSession, root: str, as_of: str = AS_OF) ->
 
 def staff_name_case(spark: SparkSession, root: str) -> DataFrame:
     """Lower, upper, title and swapped case forms of each first name."""
-    n = F.col("first_name")
+    forms = {"lower": "name_lower", "upper": "name_upper", "title": "name_title", "swapcase": "name_swapcase"}
     return staff(spark, root).select(
-        "employee_id",
-        F.lower(n).alias("name_lower"),
-        F.upper(n).alias("name_upper"),
-        letter_title(n).alias("name_title"),
-        swap_case(n).alias("name_swapcase"),
+        "employee_id", *[normalize_case("first_name", mode).alias(name) for mode, name in forms.items()]
     )
 
 
 def staff_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """One formatted line per employee with the salary to two decimals."""
-    s = F.col("salary").cast("decimal(38,2)").cast("string")
-    line = F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"), F.lit(" earns "), s, F.lit(" in "), F.col("department"))
+    salary = F.col("salary").cast("decimal(38,2)").cast("string")
+    line = format_line("%s %s earns %s in %s", "first_name", "last_name", salary, "department")
     return staff(spark, root).select("employee_id", line.alias("line"))
 
 
