@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quarry.session import work_dir
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, written as Parquet under the session's shared folder and read back.
+
+    This cuts the plan: lost executors cost no earlier step, and Spark knows the table's size
+    when it chooses how to join it.
+    """
+    path = work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
