@@ -3,8 +3,8 @@
 Patterns find well-formed e-mail addresses, IP addresses, card and phone numbers. The same data
 often returns in another form, such as a phone number without its country code. So every mention,
 a run with an at sign or enough digits, becomes a node of a conditional random field. Its label
-depends on its shape, on the mention before it, and, over skip links, on the last mention with the
-same digits or letters. Loopy message passing makes the labels of such mentions agree.
+depends on its shape, on the mention before it, and, over skip links, on a mention with the same
+digits or letters. Loopy message passing makes the labels of such mentions agree.
 
 The field is trained on the whole collection, with the patterns' finds as labels: Spark counts
 shapes and neighbouring labels, and the weights are fitted to those counts.
@@ -27,7 +27,7 @@ LABELS = ("none", *KINDS)
 MIN_PROBABILITY = 0.8
 MESSAGE_ROUNDS = 10
 #: Pairs of equal labels, for each label, that are assumed for repeated mentions before any is seen.
-AGREEMENT = 500
+AGREEMENT = 5000
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -94,14 +94,13 @@ def _likeness(mention: str) -> str:
 
 
 def _links(text: str, mentions: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Pairs of mentions: neighbours (0) and each mention with the last one like it (1)."""
+    """Pairs of mentions: neighbours (0), and all that are like each other with one of them (1), a pattern's find if there is one."""
     links = [(i - 1, i, 0) for i in range(1, len(mentions))]
-    last: dict[str, int] = {}
-    for i, (start, end, _) in enumerate(mentions):
-        key = _likeness(text[start:end])
-        if key in last:
-            links.append((last[key], i, 1))
-        last[key] = i
+    keys = [_likeness(text[start:end]) for start, end, _ in mentions]
+    centre: dict[str, int] = {}
+    for i in sorted(range(len(mentions)), key=lambda i: not mentions[i][2]):
+        if centre.setdefault(keys[i], i) != i:
+            links.append((centre[keys[i]], i, 1))
     return links
 
 
