@@ -6,7 +6,8 @@ features, times that of the word in its class, which follows the word's count. T
 word before, the word before that one (a skip), and both together.
 
 The weights are trained by distributed gradient steps: every partition improves the shared weights
-on its own texts, and the results are averaged by the number of words they saw.
+on its own texts, and the results are averaged by the number of words they saw. Blocks of words
+improve the three kinds of features in turn.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from math import ceil, log10
 
 import numpy as np
@@ -32,14 +34,16 @@ SHARED_CLASSES = 32
 CLASSES = SINGLE_CLASSES + SHARED_CLASSES
 #: Rows of weights; the features of a context are hashed to them.
 FEATURE_ROWS = 1 << 13
-#: Words whose counts are sent to the executors. The counts of all others are joined.
-FREQUENT_WORDS = 200_000
+#: Words that make up at least one in so many are frequent, so there are never more than that. Their
+#: counts are sent to the executors. The counts of all others are joined.
+WORDS_PER_FREQUENT = 1_000_000
 PASSES = 1
 LEARNING_RATE = 0.15
 
 #: Stands for the end of a text among its words.
 END = b""
-_BLOCK = 8192
+_BLOCK = 2048
+_TEXTS_AT_ONCE = 128
 _ADDED_AT_ONCE = 16
 
 
@@ -57,6 +61,11 @@ def word_classes(words: list[bytes], hashes: np.ndarray, singles: np.ndarray) ->
     return np.where(singles[at] == hashes, at, SINGLE_CLASSES + shared % SHARED_CLASSES)
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Few texts at a time, as their words take more memory than the texts."""
+    return (texts[i : i + _TEXTS_AT_ONCE] for i in range(0, len(texts), _TEXTS_AT_ONCE))
+
+
 def _tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     """The words of all texts, each text with its end, and where each text begins."""
     words: list[bytes] = []
@@ -77,29 +86,34 @@ def _features(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     skipped[seconds] = end
     both = before * np.uint64(0x9E3779B97F4A7C15) ^ skipped
     kinds = [before, skipped ^ np.uint64(0xA5A5A5A5A5A5A5A5), both]
-    return np.stack([(k * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(40)) % FEATURE_ROWS for k in kinds]).astype(np.int64)
+    return np.stack([(k * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(40)) % FEATURE_ROWS for k in kinds]).astype(np.uint16)
 
 
 def _class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    shares = weights[rows[0]] + weights[rows[1]] + weights[rows[2]] + weights[-1]
-    shares -= shares.max(axis=1, keepdims=True)
+    shares = weights.take(rows[0], axis=0)
+    shares += weights.take(rows[1], axis=0)
+    shares += weights.take(rows[2], axis=0)
+    shares += weights[-1]
+    np.minimum(shares, 80, out=shares)
     np.exp(shares, out=shares)
-    shares /= shares.sum(axis=1, keepdims=True)
+    shares /= shares @ np.ones((shares.shape[1], 1), dtype=np.float32)
     return shares
 
 
-def _improve(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step on a block of words, with a step size for each weight."""
+def _improve(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray, kind: int) -> None:
+    """One gradient step on a block of words, for the weights of one kind of feature and those of every context.
+
+    Each row of weights has its own step size, which falls with the squares of its slopes.
+    """
     slope = _class_shares(weights, rows)
     slope[np.arange(len(classes)), classes] -= 1
-    everywhere = np.full((1, len(classes)), len(weights) - 1)
-    for kind in (*rows, everywhere[0]):
-        order = np.argsort(kind, kind="stable")
-        first = np.flatnonzero(np.diff(kind[order], prepend=-1))
-        change = np.add.reduceat(slope[order], first, axis=0)
-        at = kind[order][first]
-        squares[at] += change * change
-        weights[at] -= LEARNING_RATE * change / np.sqrt(squares[at])
+    order = np.argsort(rows[kind], kind="stable")
+    ordered = rows[kind][order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    at = np.append(ordered[first].astype(np.int64), len(weights) - 1)
+    change = np.concatenate([np.add.reduceat(slope.take(order, axis=0), first, axis=0), slope.sum(axis=0, keepdims=True)])
+    squares[at] += np.einsum("ij,ij->i", change, change) / change.shape[1]
+    weights[at] -= change * (LEARNING_RATE / np.sqrt(squares[at]))[:, None]
 
 
 def _summed(parts: DataFrame, number: int) -> tuple[int, np.ndarray | None]:
@@ -128,15 +142,13 @@ def train_weights(texts: DataFrame, singles: np.ndarray) -> np.ndarray:
         sent = texts.sparkSession.sparkContext.broadcast(weights)
 
         def improved(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            own, squares, seen = sent.value.copy(), np.full(sent.value.shape, 1e-2, dtype=np.float32), 0
-            for batch in batches:
-                words, starts = _tokens(batch.column(0))
-                if not words:
-                    continue
+            own, squares, seen = sent.value.copy(), np.full(len(sent.value), 1e-2, dtype=np.float32), 0
+            for texts in (part for batch in batches for part in _slices(batch.column(0))):
+                words, starts = _tokens(texts)
                 hashes = _hashes(words)
                 rows, classes = _features(hashes, starts), word_classes(words, hashes, singles)
-                for i in range(0, len(words), _BLOCK):
-                    _improve(own, squares, rows[:, i : i + _BLOCK], classes[i : i + _BLOCK])
+                for block, i in enumerate(range(0, len(words), _BLOCK)):
+                    _improve(own, squares, rows[:, i : i + _BLOCK], classes[i : i + _BLOCK], block % len(rows))
                 seen += len(words)
             if seen:
                 yield pa.RecordBatch.from_pydict({"words": [seen], "weights": [(own * np.float32(seen)).tobytes()]})
@@ -153,7 +165,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter(_tokens(batch.column(0))[0])
+            found: Counter[bytes] = Counter()
+            for texts in _slices(batch.column(0)):
+                found.update(_tokens(texts)[0])
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     return texts.select("text").mapInArrow(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -175,8 +189,9 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     """The model of a collection with a column ``text``, and the table of all its word counts."""
     counts = stored(word_counts(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = [(bytes(r[0]), r[1]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
-    singles = _hashes([END, *[w for w, _ in frequent if w != END][: SINGLE_CLASSES - 1]])
+    table = counts.where(F.col("n") * WORDS_PER_FREQUENT >= total).toArrow()
+    frequent = dict(zip(table["word"].to_pylist(), np.log10(table["n"].to_numpy() + 1).tolist()))
+    singles = _hashes([END, *[w for w, _ in sorted(frequent.items(), key=lambda x: (-x[1], x[0])) if w != END][: SINGLE_CLASSES - 1]])
 
     def classes(words: pa.Array) -> pa.Array:
         raws = utf8_texts(words)
@@ -186,7 +201,7 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     sizes = np.concatenate([np.zeros(SINGLE_CLASSES), np.ones(SHARED_CLASSES)])
     for number, size in grouped.collect():
         sizes[number] += size
-    model = Model(total, distinct, {w: log10(n + 1) for w, n in frequent}, singles, np.log10(np.maximum(sizes, 1)), train_weights(texts, singles))
+    model = Model(total, distinct, frequent, singles, np.log10(np.maximum(sizes, 1)), train_weights(texts, singles))
     return model, counts
 
 
@@ -194,22 +209,26 @@ def _partial_scores(text: Column, model: Model, spark: SparkSession) -> Column:
     """What can be told of a text without the counts of rare words, and a list of its rare words."""
     sent = spark.sparkContext.broadcast(model)
 
-    def scored(texts: pa.Array) -> pa.Array:
-        model, out = sent.value, []
-        for i in range(len(texts)):
-            words, starts = _tokens(texts[i : i + 1])
-            hashes = _hashes(words)
-            rows, classes = _features(hashes, starts), word_classes(words, hashes, model.singles)
-            in_class = -float(model.class_sizes[classes].sum())
-            for k in range(0, len(words), _BLOCK):
-                own = classes[k : k + _BLOCK]
-                shares = _class_shares(model.weights, rows[:, k : k + _BLOCK])[np.arange(len(own)), own]
-                in_class += float(np.log10(np.maximum(shares, 1e-30), dtype=np.float64).sum())
-            logs = list(map(model.frequent.get, words))
-            rare = [w for w, x in zip(words, logs) if x is None]
-            out.append({"n_tokens": len(words), "n_known": len(words) - len(rare), "counts": sum(filter(None, logs)), "classes": in_class, "rare": rare})
-        kind = pa.struct({"n_tokens": pa.int64(), "n_known": pa.int64(), "counts": pa.float64(), "classes": pa.float64(), "rare": pa.list_(pa.binary())})
-        return pa.array(out, kind)
+    def slice_scores(texts: pa.Array, model: Model) -> pa.StructArray:
+        words, starts = _tokens(texts)
+        hashes = _hashes(words)
+        rows, classes = _features(hashes, starts), word_classes(words, hashes, model.singles)
+        shares = np.empty(len(words))
+        for i in range(0, len(words), _BLOCK):
+            own = classes[i : i + _BLOCK]
+            shares[i : i + _BLOCK] = _class_shares(model.weights, rows[:, i : i + _BLOCK])[np.arange(len(own)), own]
+        in_class = np.log10(np.maximum(shares, 1e-30)) - model.class_sizes[classes]
+        logs = np.fromiter(map(model.frequent.get, words, repeat(-1.0)), dtype=np.float64, count=len(words))
+        rare = np.flatnonzero(logs < 0)
+        bounds = np.append(starts, len(words))
+        known = np.add.reduceat((logs >= 0).astype(np.int64), starts)
+        lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()), pa.array([words[i] for i in rare], pa.binary()))
+        sums = [np.add.reduceat(x, starts) for x in (np.maximum(logs, 0), in_class)]
+        return pa.StructArray.from_arrays([pa.array(np.diff(bounds)), pa.array(known), *map(pa.array, sums), lists], ["n_tokens", "n_known", "counts", "classes", "rare"])
+
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([slice_scores(part, sent.value) for part in _slices(texts)])
 
     return F.arrow_udf(scored, "struct<n_tokens:bigint, n_known:bigint, counts:double, classes:double, rare:array<binary>>")(text)
 
