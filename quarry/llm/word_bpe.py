@@ -30,6 +30,7 @@ SHORT_WORD = 200
 #: Encoded words kept in memory by each Python process.
 REMEMBERED_WORDS = 400_000
 
+_ROWS_AT_ONCE = 128
 _NO_MERGE = 1 << 40
 _SPACE = regex.compile(r"\s+")
 #: Control characters that str.split takes for white space and the tokenizer does not.
@@ -50,6 +51,7 @@ class WordEncoder(dict):
         stored = json.loads(vocabulary)
         model = stored["model"]
         self.ids = model["vocab"]
+        self.stored = {part: np.int32(i).tobytes() for part, i in self.ids.items()}
         self.end = model["end_of_word_suffix"]
         self.ranks = {tuple(pair.split(" ") if isinstance(pair, str) else pair): rank for rank, pair in enumerate(model["merges"])}
         self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in stored["added_tokens"]}
@@ -58,10 +60,14 @@ class WordEncoder(dict):
         self.symbols = {i: s for i, s in enumerate(byte_symbols())}
 
     def __missing__(self, run: str) -> bytes:
-        ids = [self.ids[part] for word in self.words(run) for part in self.merged(word)]
+        words = self.words(run)
+        if len(words) == 1:
+            encoded = b"".join([self.stored[part] for part in self.merged(words[0])])
+        else:
+            encoded = b"".join([self[word] for word in words])
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[run] = encoded = np.array(ids, dtype=np.int32).tobytes()
+        self[run] = encoded
         return encoded
 
     def merged(self, word: str) -> list[str]:
@@ -131,7 +137,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_co
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(sent.value)
         for texts in batches:
-            rows = [encoder.encode(text or "") for text in texts.to_pylist()]
+            rows = [encoder.encode(text.as_py() or "") for text in texts]
             offsets = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
 
@@ -149,7 +155,8 @@ def decode(ids: Column, vocabulary_path: str, spark: SparkSession) -> Column:
         encoder = _encoder(sent.value)
         tokens = {i: t for t, i in encoder.ids.items()} | {int(np.frombuffer(i, np.int32)[0]): t for t, i in encoder.special.items()}
         for rows in batches:
-            yield pa.array([" ".join(map(tokens.__getitem__, row or ())) for row in rows.to_pylist()], pa.string())
+            parts = (rows[i : i + _ROWS_AT_ONCE].to_pylist() for i in range(0, len(rows), _ROWS_AT_ONCE))
+            yield pa.array([" ".join(map(tokens.__getitem__, row or ())) for part in parts for row in part], pa.string())
 
     return F.arrow_udf(texts, "string")(ids)
 
