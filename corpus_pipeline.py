@@ -55,7 +55,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not contaminated by the benchmark."""
     hits = benchmark_hits(F.col("text"), read_table(spark, sf_dir, "benchmark"))
-    return _packed(docs).withColumn("hits", hits).where(~contaminated(F.col("hits"))).select("row.*")
+    return _packed(docs, "text").withColumn("hits", hits).where(~contaminated(F.col("hits"))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,12 +46,11 @@ def _repeated_words(words: str) -> Column:
     Windows are sorted by hash, which brings equal ones together. In order of position, each
     repeated window then adds the words that the next one does not cover.
     """
-    windows = f"transform(slice({words}, 1, greatest(size({words}) - 2, 0)), (w, i) -> struct(xxhash64(w, get({words}, i + 1), get({words}, i + 2)) as h, i as at))"
-    return F.expr(
-        f"aggregate(transform(array(sort_array({windows})), s -> sort_array(transform("
-        "filter(s, (x, i) -> x.h <=> get(s, i - 1).h or x.h <=> get(s, i + 1).h), x -> x.at))), 0L, (n, places) -> "
-        "n + aggregate(transform(places, (p, i) -> least(3, coalesce(get(places, i + 1) - p, 3))), 0L, (m, x) -> m + x))"
-    )
+    windows = "transform(slice(w, 1, greatest(size(w) - 2, 0)), (x, i) -> struct(xxhash64(x, get(w, i + 1), get(w, i + 2)) as h, i as at))"
+    places = "sort_array(transform(filter(s, (x, i) -> x.h <=> get(s, i - 1).h or x.h <=> get(s, i + 1).h), x -> x.at))"
+    covered = "aggregate(transform(p, (x, i) -> least(3, coalesce(get(p, i + 1) - x, 3))), 0L, (n, x) -> n + x)"
+    # Each list is bound to a name, so that it is made once however Spark moves the expression.
+    return F.expr(f"transform(transform(transform(array({words}), w -> sort_array({windows})), s -> {places}), p -> {covered})[0]")
 
 
 def clean_lines(docs: DataFrame, text_col: str = "text", max_lost_share: float = MAX_LOST_SHARE) -> DataFrame:

@@ -28,7 +28,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words of more characters than this use a heap, as scans would take the square of their length.
 SHORT_WORD = 200
 #: Encoded words kept in memory by each Python process.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 _ROWS_AT_ONCE = 128
 _NO_MERGE = 1 << 40
