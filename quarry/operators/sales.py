@@ -51,11 +51,15 @@ def category_contribution(df: DataFrame, year: int) -> DataFrame:
     """
     totals = sales_by(filter_year(df, "order_date", year), "product_category", "category_total")
     year_total = F.sum("category_total").over(Window.partitionBy())
-    share = F.round(F.try_divide(F.col("category_total") * F.lit(100), year_total), 2)
-    return totals.select(
+    cents = totals.select(
+        "*", (F.col("category_total") * 100).cast("decimal(27,0)").alias("part"), (year_total * 100).cast("decimal(27,0)").alias("whole")
+    )
+    # Hundredths of a percent, rounded half up once: the quotient is exact until then.
+    share = F.expr("sign(part) * sign(whole) * ((abs(part) * 20000 + abs(whole)) div nullif(2 * abs(whole), 0))")
+    return cents.select(
         "product_category",
         "category_total",
-        share.cast(MONEY_TOTAL).alias("percentage_contribution"),
+        (share.cast("decimal(27,0)") / 100).cast(MONEY_TOTAL).alias("percentage_contribution"),
     )
 
 
@@ -137,8 +141,11 @@ def above_avg_customer_rows(df: DataFrame) -> DataFrame:
 def mean_of_category_means(df: DataFrame) -> DataFrame:
     """Unweighted mean of the per-category mean sale amount, rounded to cents."""
     amounts = df.select("product_category", clean_money("sales").alias("amount"))
-    means = amounts.groupBy("product_category").agg(F.avg("amount").alias("mean_amount"))
-    return means.agg(F.round(F.avg("mean_amount"), 2).cast(MONEY_TOTAL).alias("avg_category_sales"))
+    # These types leave 15 places after the point, so the mean is rounded only at the end.
+    mean = F.sum("amount").cast("decimal(20,2)") / F.count("amount").cast("decimal(12,0)")
+    means = amounts.where("amount is not null").groupBy("product_category").agg(mean.alias("mean_amount"))
+    overall = F.try_divide(F.sum("mean_amount"), F.count("mean_amount").cast("decimal(5,0)"))
+    return means.agg(F.round(overall, 2).cast(MONEY_TOTAL).alias("avg_category_sales"))
 
 
 def hourly_running_sales(df: DataFrame) -> DataFrame:
@@ -176,7 +183,8 @@ def customers_by_years(df: DataFrame, first: int, second: int, both: bool) -> Da
     One scan labels each row with its year; a per-customer aggregate then gives the union
     (any year) or the intersection (both years) of the two customer sets.
     """
-    dated = df.where(F.col("customer_id").isNotNull()).select(
+    either = in_year("order_date", first) | in_year("order_date", second)
+    dated = df.where(F.col("customer_id").isNotNull() & either).select(
         "customer_id",
         F.when(in_year("order_date", first), F.lit(1)).when(in_year("order_date", second), F.lit(2)).alias("y"),
     ).where(F.col("y").isNotNull())

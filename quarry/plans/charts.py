@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import charts as C
 from quarry.session import work_dir
 from quarry.sources.csv_files import read_csv, write_csv
-from quarry.sources.tables import read_table
+from quarry.sources.tables import path_exists, read_table
+
+log = logging.getLogger(__name__)
 
 
 def pages(spark: SparkSession, root: str, cols=("page_id", "url", "html")) -> DataFrame:
@@ -19,15 +24,15 @@ def pages(spark: SparkSession, root: str, cols=("page_id", "url", "html")) -> Da
 def export_jsonld(spark: SparkSession, page_rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Write JSON-LD film rows as headered CSV under ``out``; return them read back and
     the pages that gave no rows."""
-    items = C.jsonld_items(page_rows)
-    write_csv(items, f"{out}/items")
-    empty = page_rows.select("page_id").join(items.select("page_id").distinct(), "page_id", "left_anti")
-    return read_csv(spark, f"{out}/items", C.JSONLD_SCHEMA), empty
+    write_csv(C.jsonld_items(page_rows), f"{out}/items")
+    rows = read_csv(spark, f"{out}/items", C.JSONLD_SCHEMA)
+    return rows, page_rows.select("page_id").join(rows.select("page_id").distinct(), "page_id", "left_anti")
 
 
 def chart_jsonld_export(spark: SparkSession, root: str) -> DataFrame:
     """Ranked film rows from each page's first JSON-LD list, exported as CSV and read back."""
-    rows, _ = export_jsonld(spark, pages(spark, root, ("page_id", "html")), work_dir(spark, "chart-jsonld"))
+    rows, empty = export_jsonld(spark, pages(spark, root, ("page_id", "html")), work_dir(spark, "chart-jsonld"))
+    log.info("%d chart pages gave no film rows", empty.count())
     return rows
 
 
@@ -52,9 +57,6 @@ def merge_items(spark: SparkSession, page_rows: DataFrame, table: str) -> DataFr
     Merging the same pages again, or in another order, therefore changes nothing.
     Each merge writes a new ledger version and film table next to the previous ones.
     """
-    import uuid
-
-
     items = C.jsonld_items(page_rows.select("page_id", "html")).join(page_rows.select("page_id", "fetched_at"), "page_id")
     item_id = F.nullif(F.regexp_extract("url", r"/title/(tt[0-9]+)", 1), F.lit(""))
     sightings = items.select(item_id.alias("item_id"), "page_id", "fetched_at", "rank", "title", "rating", "votes").where(
@@ -73,10 +75,9 @@ def merge_items(spark: SparkSession, page_rows: DataFrame, table: str) -> DataFr
 
 
 def _latest_version(spark: SparkSession, table: str) -> str | None:
-    try:
-        return spark.read.text(f"{table}/_version").first()[0]
-    except Exception:  # no version written yet: a new table
-        return None
+    """The current version of a table, or None for a new one."""
+    path = f"{table}/_version"
+    return spark.read.text(path).first()[0] if path_exists(spark, path) else None
 
 
 def _set_version(spark: SparkSession, table: str, version: str) -> None:

@@ -38,7 +38,12 @@ def sales_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _source(spark: SparkSession, root: str, name: str):
-    return (root, f"{name}.parquet"), read_table(spark, root, name).schema
+    """The folder and name pattern of a table's files, whether it is one file or a folder of them, and its schema."""
+    table = read_table(spark, root, name)
+    files = table.inputFiles()
+    if files and files[0].rsplit("/", 2)[-2] == f"{name}.parquet":
+        return (f"{root.rstrip('/')}/{name}.parquet", "*.parquet"), table.schema
+    return (root, f"{name}.parquet"), table.schema
 
 
 def post_stream_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Jobs that write intermediate or output datasets place them under the folder named by the
 session's ``spark.checkpoint.dir`` setting, which on a cluster points at shared storage.
-Only when that setting is absent (a laptop or a test run) do we create a local folder
-and record it in the session, so later calls see the same root.
+Only a local session without that setting (a laptop or a test run) gets a local folder,
+recorded in the session so that later calls see the same root. On a cluster the setting is
+required, as executors could not see each other's local files.
 """
 
 from __future__ import annotations
@@ -52,16 +53,24 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset, as in local
-    tests, a fresh local folder is created once and recorded in the session.
+    tests, a fresh local folder is created once and recorded in the session. Raises
+    RuntimeError if it is unset on a cluster.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        require_local(spark.sparkContext.master)
         root = tempfile.mkdtemp(prefix="quarry-")
         spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
 
+def require_local(master: str) -> None:
+    """Raise unless all tasks of ``master`` run on this machine."""
+    if not master.split("[")[0] == "local":
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors of {master} share")
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

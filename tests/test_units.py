@@ -70,9 +70,9 @@ def test_match_spans_count_code_points(spark):
 
 
 def test_pair_matches_keeps_last(spark):
-    df = spark.createDataFrame([(1, "Dhruv is 21 and Ram is 28 and Dhruv again")], "id long, body string")
+    df = spark.createDataFrame([(1, "Lena turned 34, then Oskar turned 52, and Lena left")], "id long, body string")
     got = {r.name: r.age for r in tm.pair_matches(df, "body", tm.CAPITALISED_WORD, tm.SHORT_NUMBER, "name", "age").collect()}
-    assert got == {"Dhruv": None, "Ram": "28"}
+    assert got == {"Lena": None, "Oskar": "52"}
 
 
 def test_loose_email_backs_off(spark):
@@ -116,13 +116,22 @@ def test_mail_preview_first_plain_part():
     assert M.preview_message(raw) == ("Änna", "Hi", "Hello é world")
 
 
+def test_mail_preview_reads_unencoded_bytes_as_utf8():
+    # Made-up messages.
+    raw = "From: Jörg Müller <jm@example.org>\nSubject: Café\n\n  Grüße\n".encode()
+    assert M.preview_message(raw) == ("Jörg Müller <jm@example.org>", "Café", "Grüße")
+    html_only = b"Content-Type: multipart/mixed; boundary=b\n\n--b\nContent-Type: text/html\n\n<b>x</b>\n--b--\n"
+    assert M.preview_message(html_only) == ("", "", "")
+    assert M.preview_message(b"Subject: =?utf-8?q?One?= two\nContent-Type: text/html\n\n<i>body</i>") == ("", "One", "<i>body</i>")
+
+
 def test_function_complexity():
     src = (
-        "def grade(score):\n    if score >= 90:\n        return 'A'\n    elif score >= 80 and score < 90:\n        return 'B'\n"
-        "    def inner(x):\n        return [y for y in x if y]\n    return 'C' if score else 'F'\n"
+        "def ship(parcel, rush):\n    for box in parcel:\n        if box.heavy or rush:\n            box.mark()\n"
+        "    def label(names):\n        return [n for n in names if n]\n    return None if rush else label(parcel)\n"
     )
     got = {name: (line, c) for name, line, c in K.function_complexities(src)}
-    assert got == {"grade": (1, 5), "inner": (6, 3)}
+    assert got == {"ship": (1, 5), "label": (5, 3)}
     assert K.node_counts("def broken(:\n") is None
     assert K.node_counts("") == [("Module", 1)]
 
@@ -174,7 +183,7 @@ def test_set_operations(spark):
     assert sorted(r.v for r in S.union_distinct(a, b).collect() if r.v is not None) == [1, 2, 3, 8]
     assert sorted((r.v is None, r.v) for r in S.intersect_distinct(a, b).collect()) == [(False, 2), (False, 3), (True, None)]
     assert S.deduplicate(a).count() == 4
-    row = spark.createDataFrame([([1, 2, 3, 4, 5], [2, 3, 6, 7, 8])], "a array<int>, b array<int>").select(
+    row = spark.createDataFrame([([10, 20, 30], [20, 30, 40])], "a array<int>, b array<int>").select(
         *[c.alias(n) for n, c in S.array_set_ops("a", "b").items()]
     ).first()
-    assert sorted(row.union) == [1, 2, 3, 4, 5, 6, 7, 8] and sorted(row.intersection) == [2, 3]
+    assert sorted(row.union) == [10, 20, 30, 40] and sorted(row.intersection) == [20, 30]

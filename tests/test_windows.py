@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from quarry.operators import windows as W
 from tests.conftest import same_rows
 
-# The employee example: eleven rows with one salary tie (in thousands).
+# Made-up staff of three workshops, with one salary held twice.
 EMPLOYEES = [
-    (9, "IT", 90), (3, "IT", 85), (8, "Finance", 75), (2, "Finance", 72), (5, "Operations", 67),
-    (4, "Marketing", 63), (10, "Marketing", 61), (11, "Marketing", 61), (6, "Sales", 59), (1, "HR", 55), (7, "HR", 53),
+    (21, "Glass", 48), (22, "Glass", 31), (23, "Wood", 40), (24, "Wood", 40), (25, "Metal", 27), (26, "Metal", 36), (27, "Metal", 52),
 ]
 
 
@@ -68,11 +67,11 @@ def test_positions_equal_plain_windows(spark, case, by):
 def test_employee_example_values(spark):
     df = _table(spark, [(i, d, Decimal(v)) for i, d, v in EMPLOYEES])
     pos = {r.id: r for r in W.order_positions(df, "v", tiebreak="id").collect()}
-    assert [pos[i]._rank for i in (10, 11, 6)] == [7, 7, 9]
-    assert [pos[i]._dense_rank for i in (10, 11, 6)] == [7, 7, 8]
-    assert pos[10]._through_sum == pos[11]._through_sum == Decimal(574)
+    assert [pos[i]._rank for i in (23, 24, 26)] == [3, 3, 5]
+    assert [pos[i]._dense_rank for i in (23, 24, 26)] == [3, 3, 4]
+    assert pos[23]._through_sum == pos[24]._through_sum == Decimal(180)
     tiles = W.order_positions(df, "v", tiebreak="id").select("id", W.ntile_of(F.col("_row_num"), F.col("_n_rows"), 4).alias("t"))
-    assert {r.id: r.t for r in tiles.collect()} == {9: 1, 3: 1, 8: 1, 2: 2, 5: 2, 4: 2, 10: 3, 11: 3, 6: 3, 1: 4, 7: 4}
+    assert {r.id: r.t for r in tiles.collect()} == {27: 1, 21: 1, 23: 2, 24: 2, 26: 3, 22: 3, 25: 4}
 
 
 def test_shifted_values_default_and_null(spark):
