@@ -135,9 +135,13 @@ def _summed(parts: DataFrame, number: int) -> tuple[int, np.ndarray | None]:
     return sum(r["words"] for r in rows), sum(np.frombuffer(r["weights"], dtype=np.float32) for r in rows) if rows else None
 
 
-def train_weights(texts: DataFrame, singles: np.ndarray) -> np.ndarray:
-    """Class weights for all feature rows, and a last row that every context has."""
+def train_weights(texts: DataFrame, singles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Class weights for all feature rows, and a last row that every context has.
+
+    The last row starts from the classes' sizes, so that training begins at the model of single words.
+    """
     weights = np.zeros((FEATURE_ROWS + 1, CLASSES), dtype=np.float32)
+    weights[-1] = np.log(np.maximum(sizes, 1) / np.maximum(sizes, 1).sum())
     for _ in range(PASSES):
         sent = texts.sparkSession.sparkContext.broadcast(weights)
 
@@ -201,7 +205,7 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     sizes = np.concatenate([np.zeros(SINGLE_CLASSES), np.ones(SHARED_CLASSES)])
     for number, size in grouped.collect():
         sizes[number] += size
-    model = Model(total, distinct, frequent, singles, np.log10(np.maximum(sizes, 1)), train_weights(texts, singles))
+    model = Model(total, distinct, frequent, singles, np.log10(np.maximum(sizes, 1)), train_weights(texts, singles, sizes))
     return model, counts
 
 
