@@ -50,6 +50,11 @@ def date_is_invalid(col) -> Column:
     return as_column(col).isNotNull() & parse_iso_date(col).isNull()
 
 
+def utc_day(col) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_column(col)) / 86400).cast("int"))
+
+
 def in_year(date_text, year: int) -> Column:
     """Rows whose yyyy-MM-dd text is a valid date in ``year``.
 

@@ -14,7 +14,7 @@ from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -71,6 +71,28 @@ def jsonld_items(pages: DataFrame) -> DataFrame:
     )
 
 
+def item_id(url) -> F.Column:
+    """The film id in an item's address, NULL without one."""
+    return F.nullif(F.regexp_extract(url, r"/title/(tt[0-9]+)", 1), F.lit(""))
+
+
+def rank_moves(snapshots: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Each film's rank in a chart, beside its rank in the snapshot just before.
+
+    ``snapshots`` has ``page_id``, ``url`` (the chart) and ``fetched_at``; ``ranks`` has ``page_id``,
+    ``item_id`` and ``rank``. Pages without any item are no snapshots.
+    """
+    best = ranks.where(F.col("item_id").isNotNull()).groupBy("page_id", "item_id").agg(F.min("rank").alias("rank"))
+    listing = snapshots.join(best.select("page_id").distinct(), "page_id", "left_semi")
+    numbered = listing.withColumn("number", F.row_number().over(Window.partitionBy("url").orderBy("fetched_at", "page_id")))
+    film = Window.partitionBy("url", "item_id").orderBy("number")
+    previous = F.when(F.lag("number").over(film) == F.col("number") - 1, F.lag("rank").over(film))
+    moved = best.join(numbered, "page_id").withColumn("previous_rank", previous)
+    return moved.select(
+        "url", "page_id", "fetched_at", "item_id", "rank", "previous_rank", (F.col("previous_rank") - F.col("rank")).alias("places_gained")
+    )
+
+
 def link_fields(href) -> tuple[F.Column, F.Column, F.Column]:
     """Item id and rank from a chart link (NULL when absent) and the link without its query."""
     h = F.col(href) if isinstance(href, str) else href

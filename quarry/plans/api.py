@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.cleaning import utc_day
 from quarry.operators import json_docs as J
 from quarry.operators.aggregates import top_k
 from quarry.sources.tables import read_table
@@ -43,6 +44,21 @@ def quote_prices(spark: SparkSession, root: str) -> DataFrame:
     return quotes.select("response_id", "symbol", quote_price("status", "body").alias("price"))
 
 
+def quote_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Opening, highest, lowest and closing price of each symbol on each UTC day."""
+    quotes = responses(spark, root).where(F.col("api") == "quote")
+    priced = quotes.select(
+        "symbol", utc_day("requested_at").alias("day"), F.struct("requested_at", "response_id").alias("at"), quote_price("status", "body").alias("price")
+    ).where(F.col("price").isNotNull())
+    return priced.groupBy("symbol", "day").agg(
+        F.min_by("price", "at").alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", "at").alias("close_price"),
+        F.count("price").alias("quotes"),
+    )
+
+
 def api_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each HTTP status (NULL: timeout) occurs per API."""
     return responses(spark, root).groupBy("api", "status").agg(F.count(F.lit(1)).alias("responses"))

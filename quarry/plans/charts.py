@@ -58,8 +58,7 @@ def merge_items(spark: SparkSession, page_rows: DataFrame, table: str) -> DataFr
     Each merge writes a new ledger version and film table next to the previous ones.
     """
     items = C.jsonld_items(page_rows.select("page_id", "html")).join(page_rows.select("page_id", "fetched_at"), "page_id")
-    item_id = F.nullif(F.regexp_extract("url", r"/title/(tt[0-9]+)", 1), F.lit(""))
-    sightings = items.select(item_id.alias("item_id"), "page_id", "fetched_at", "rank", "title", "rating", "votes").where(
+    sightings = items.select(C.item_id("url").alias("item_id"), "page_id", "fetched_at", "rank", "title", "rating", "votes").where(
         F.col("item_id").isNotNull()
     )
     current = _latest_version(spark, table)
@@ -90,3 +89,14 @@ def chart_items_upsert(spark: SparkSession, root: str) -> DataFrame:
     rows = pages(spark, root, ("page_id", "fetched_at", "html"))
     merge_items(spark, rows, table)
     return merge_items(spark, rows, table)
+
+
+def chart_rank_moves(spark: SparkSession, root: str) -> DataFrame:
+    """How many places each film gained or lost from one snapshot of a chart to the next.
+
+    The ranks are written first, as they are read twice and each page should be parsed once.
+    """
+    path = work_dir(spark, "chart-ranks")
+    items = C.jsonld_items(pages(spark, root, ("page_id", "html")))
+    items.select("page_id", C.item_id("url").alias("item_id"), "rank").write.parquet(path)
+    return C.rank_moves(pages(spark, root, ("page_id", "url", "fetched_at")), spark.read.parquet(path))

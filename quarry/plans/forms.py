@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import whole_number
-from quarry.functions.text import ascii_digits, strip_space
+from quarry.functions.text import WHITESPACE, ascii_digits, strip_space
 from quarry.operators.columns import age_band, eligibility
 from quarry.operators.validation import error_list, full_match, route, validate_domain
 from quarry.session import work_dir
@@ -17,6 +17,9 @@ VISIT_DAYS = ("Monday", "Tuesday")
 PAN_FORMAT = r"[A-Z]{5}[0-9]{4}[A-Z]"
 AADHAAR_FORMAT = r"[2-9][0-9]{3}(?:[0-9]{8}| [0-9]{4} [0-9]{4})"
 
+# One '@' with text before it and two or more parts joined by dots after it.
+USABLE_EMAIL = r"[^@]+@[^@.]+(?:\.[^@.]+)+"
+
 
 def forms(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     rows = read_table(spark, root, "person_forms")
@@ -67,6 +70,32 @@ def form_validation_routing(spark: SparkSession, root: str) -> DataFrame:
     return back.unionByName(spark.read.parquet(f"{out}/rejected"))
 
 
+def register(forms: DataFrame) -> DataFrame:
+    """One typed row per usable ``email``, from its latest form, and the number of its forms."""
+    latest = F.max_by(F.struct("form_id", "full_name", "age", "birth_day"), F.struct("submitted_at", "form_id"))
+    people = forms.groupBy("email").agg(latest.alias("last"), F.count_distinct("form_id").alias("forms"))
+    age = whole_number("last.age")
+    day = F.when(strip_space("last.birth_day").rlike(r"^[+-]?[0-9]+\z"), whole_number("last.birth_day"))
+    return people.select(
+        "email",
+        "last.form_id",
+        "last.full_name",
+        F.when(age >= 0, age).alias("age"),
+        F.when(day.between(1, 31), day).cast("int").alias("birth_day"),
+        "forms",
+    )
+
+
+def signup_register(spark: SparkSession, root: str) -> DataFrame:
+    """Write a register of people by email address, and the forms without a usable address as rejects."""
+    rows = forms(spark, root, distinct=False).withColumn("email", F.lower(strip_space("email")))
+    usable = F.coalesce(full_match("email", USABLE_EMAIL) & ~F.col("email").rlike(WHITESPACE), F.lit(False))
+    out = work_dir(spark, "register")
+    rows.where(~usable).write.parquet(f"{out}/rejected")
+    register(rows.where(usable)).write.parquet(f"{out}/people")
+    return spark.read.parquet(f"{out}/people")
+
+
 def day_trait_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Label and seven numbered traits for each form's day of birth, or a status."""
     day_text = strip_space("birth_day")

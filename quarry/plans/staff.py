@@ -66,6 +66,12 @@ def salary_quartile(spark: SparkSession, root: str, tiles: int = 4) -> DataFrame
     return pos.select(*PERSON, W.ntile_of(F.col("_row_num"), F.col("_n_rows"), tiles).alias("quartile"))
 
 
+def staff_department_salary_quartile(spark: SparkSession, root: str) -> DataFrame:
+    """Four tiles by salary position within each department."""
+    pos = _positions(spark, root, by_department=True)
+    return pos.select(*PERSON, "department", W.ntile_of(F.col("_row_num"), F.col("_n_rows"), 4).alias("quartile"))
+
+
 def salary_lag_two(spark: SparkSession, root: str) -> DataFrame:
     """Salary of the row two places earlier in salary order; 0.00 where none exists."""
     pos = _positions(spark, root).select(*PERSON, "_row_num")
@@ -194,3 +200,7 @@ STAFF_REPORT_LINES_SQL = (
     "SELECT employee_id, first_name || ' ' || last_name || ' earns ' || CAST(salary AS VARCHAR) || ' in ' || department "
     "AS line FROM staff"
 )
+STAFF_DEPARTMENT_SALARY_QUARTILE_SQL = """
+SELECT employee_id, first_name, last_name, salary, department,
+       CAST(ntile(4) OVER (PARTITION BY department ORDER BY salary DESC NULLS FIRST, employee_id) AS INTEGER) AS quartile
+FROM staff"""
