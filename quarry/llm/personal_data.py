@@ -49,6 +49,12 @@ def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 
 
+def _is_octet(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    value = digits.lstrip("0") or "0"
+    return len(value) <= 3 and int(value) <= 255
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Well-formed data as (start, kind number, end), in order. Matches of one kind don't overlap."""
     spans = []
@@ -58,7 +64,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
         if size := len(before) - len(before.rstrip(_LOCAL)):
             spans.append((m.start() - size, 0, m.end()))
             free = m.end()
-    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(_is_octet(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if 12 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):
             spans.append((m.start(), 2, m.end()))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm import contamination, licence_notices, line_quality, maxent_scores, near_duplicates
 from quarry.llm import personal_data, quality_votes, repeated_passages, site_lines, word_bpe
-from quarry.llm.components import connected_components
+from quarry.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, kept int, n_words int"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], word_bpe.VOCABULARY_FILE)
@@ -134,6 +134,7 @@ def test_personal_data(spark):
     assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.pattern_spans(text)] == [
         ("email", "ann.b@mail.example.com"), ("phone", "+1 (555) 010-2233"), ("ip", "10.0.0.7"), ("card", "4111 1111 1111 1111"),
     ]
+    assert personal_data.pattern_spans("0" * 5000 + ".1.2.255") == [(0, 1, 5008)] and not personal_data.pattern_spans("1.2.3.256")
     docs = spark.createDataFrame([(text,), (None,), ("",), ("id 1234567",)], "text string")
     found = docs.select(personal_data.personal_data(F.col("text"), personal_data.train(docs)).alias("f")).collect()
     assert sum(s.pattern for s in found[0].f) == 4 and found[1].f == found[2].f == []
