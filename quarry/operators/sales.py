@@ -181,10 +181,11 @@ def customers_by_years(df: DataFrame, first: int, second: int, both: bool) -> Da
     """Distinct customers with a valid order date in ``first`` or (``both``) and ``second``.
 
     One scan labels each row with its year; a per-customer aggregate then gives the union
-    (any year) or the intersection (both years) of the two customer sets.
+    (any year) or the intersection (both years) of the two customer sets. The range of dates
+    around both years reaches the scan.
     """
-    either = in_year("order_date", first) | in_year("order_date", second)
-    dated = df.where(F.col("customer_id").isNotNull() & either).select(
+    around = F.col("order_date").between(f"{min(first, second):04d}-01-01", f"{max(first, second):04d}-12-31")
+    dated = df.where(F.col("customer_id").isNotNull() & around).select(
         "customer_id",
         F.when(in_year("order_date", first), F.lit(1)).when(in_year("order_date", second), F.lit(2)).alias("y"),
     ).where(F.col("y").isNotNull())

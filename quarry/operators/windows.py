@@ -17,16 +17,25 @@ ties, partition size) while keeping the work spread out:
    numbers of an ordinary window inside the segment.
 
 The small tables have at most ``(2 * buckets + 2) * splits`` rows per partition key.
-Everything is expressed with DataFrame operations, so Catalyst plans the shuffles.
+Everything is expressed with DataFrame operations, so Catalyst plans the shuffles. The cut
+points of a whole table are computed when :func:`order_positions` is called and stand in the plan
+as constants, so that all steps cut alike however often Spark runs them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows that a bucket of a whole table should hold at most, and the least number of buckets.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 64
+# Places of a running position that one task looks back or ahead in.
+ROWS_PER_BLOCK = 1_000_000
+
 _NULL_FIRST_CODE = -1
 _NULL_LAST_CODE = 1 << 30
 
@@ -41,6 +50,17 @@ def _quantile_cuts(df: DataFrame, cols: dict[str, int], keys: list[str]) -> Data
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
 
+def _with_constant_cuts(df: DataFrame, cols: dict[str, int]) -> DataFrame:
+    """The cut points of the whole table as constant columns named ``__cuts_<column>``."""
+    found = _quantile_cuts(df, cols, []).first()
+    constants = {}
+    for col in cols:
+        cuts = found[f"__cuts_{col}"]
+        points = F.lit(None) if cuts is None else F.array(*map(F.lit, cuts))
+        constants[f"__cuts_{col}"] = points.cast(f"array<{df.schema[col].dataType.simpleString()}>")
+    return df.withColumns(constants)
+
+
 def _join_small(big: DataFrame, small: DataFrame, keys: list[str], bounded: bool) -> DataFrame:
     """Join a small per-key table onto the rows; NULL keys match each other."""
     if not keys:
@@ -58,7 +78,7 @@ def order_positions(
     partition_by: Sequence[str] = (),
     descending: bool = True,
     nulls_first: bool = True,
-    buckets: int = 64,
+    buckets: int | None = None,
     splits: int = 32,
     prefix: str = "_",
 ) -> DataFrame:
@@ -69,13 +89,17 @@ def order_positions(
     ``rank`` 1 + rows strictly ahead; ``dense_rank`` 1 + distinct values ahead (NULL is
     one value); ``through_rows`` rows ahead or tied; ``through_sum`` sum of non-NULL
     values ahead or tied (NULL for NULL values); ``n_rows`` the group size.
+
+    Without ``buckets``, their number follows the number of rows of a whole table.
     """
     keys = list(partition_by)
+    if buckets is None:
+        buckets = MIN_BUCKETS if keys else max(MIN_BUCKETS, ceil(df.count() / ROWS_PER_BUCKET))
     v = F.col(value)
     wanted = {value: buckets}
     if tiebreak is not None and tiebreak != value:
         wanted[tiebreak] = splits
-    rows = _join_small(df, _quantile_cuts(df, wanted, keys), keys, bounded=not keys)
+    rows = _join_small(df, _quantile_cuts(df, wanted, keys), keys, bounded=False) if keys else _with_constant_cuts(df, wanted)
     cuts = F.col(f"__cuts_{value}")
 
     # Bucket code: increases along the requested order; NULL values form their own bucket.
@@ -184,19 +208,21 @@ def ntile_of(position: Column, n_rows: Column, tiles: int) -> Column:
     return F.when(position <= big, first).otherwise(rest).cast("int")
 
 
-def shifted_value(positioned: DataFrame, value: str, pos: str, offset: int, default, name: str) -> DataFrame:
+def shifted_value(positioned: DataFrame, value: str, pos: str, offset: int, default, name: str, block: int = ROWS_PER_BLOCK) -> DataFrame:
     """The ``value`` of the row ``offset`` places later (negative: earlier) by ``pos``.
 
-    Rows are matched by position through an equi-join on the dense position, so no
-    single task sees the whole table. A missing row gives ``default``; an existing row
-    whose value is NULL gives NULL.
+    Positions run from 1 without gaps. They are cut into blocks, each an ordinary window, and the
+    few rows that the neighbouring block looks at are sent there too. A missing row gives
+    ``default``; an existing row whose value is NULL gives NULL.
     """
-    other = positioned.select((F.col(pos) - offset).alias("__pos"), F.col(value).alias("__shifted"), F.lit(True).alias("__hit"))
-    joined = positioned.join(other, positioned[pos] == other["__pos"], "left")
-    filled = F.when(F.col("__hit").isNull(), F.lit(default).cast(positioned.schema[value].dataType)).otherwise(
-        F.col("__shifted")
-    )
-    return joined.withColumn(name, filled).drop("__pos", "__shifted", "__hit")
+    block = max(block, abs(offset))
+    home, reader = F.floor((F.col(pos) - 1) / block), F.floor((F.col(pos) - 1 - offset) / block)
+    spread = positioned.select("*", home.alias("__home"), F.explode(F.array_distinct(F.array(home, reader))).alias("__block"))
+    step = F.lead if offset > 0 else F.lag
+    other = step(F.struct(F.col(value).alias("v")), abs(offset)).over(Window.partitionBy("__block").orderBy(pos))
+    found = spread.withColumn("__other", other).where("__home = __block")
+    filled = F.when(F.col("__other").isNull(), F.lit(default).cast(positioned.schema[value].dataType)).otherwise(F.col("__other.v"))
+    return found.withColumn(name, filled).drop("__home", "__block", "__other")
 
 
 def broadcast_aggregate(df: DataFrame, *aggs: Column) -> DataFrame:

@@ -37,9 +37,12 @@ def chart_jsonld_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_list(spark: SparkSession, page_rows: DataFrame, out: str) -> DataFrame:
-    """Write list items sorted by rank (missing ranks last) as headered CSV; read back."""
-    items = C.list_items(page_rows)
-    ordered = items.orderBy(F.col("rank").asc_nulls_last(), "page_id", "li_position")
+    """Write list items sorted by rank (missing ranks last) as headered CSV; read back.
+
+    The items are stored before they are sorted, as a sort reads its input twice.
+    """
+    C.list_items(page_rows).write.parquet(f"{out}/parsed")
+    ordered = spark.read.parquet(f"{out}/parsed").orderBy(F.col("rank").asc_nulls_last(), "page_id", "li_position")
     write_csv(ordered, f"{out}/items")
     return read_csv(spark, f"{out}/items", C.LIST_SCHEMA)
 

@@ -3,6 +3,8 @@ windows over rows always carry a partition key."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quarry.plans import api, forms, orders, posts, sales, staff
@@ -29,6 +31,23 @@ def test_year_filter_reaches_scan(spark, small):
     assert "GreaterThanOrEqual(order_date,2019-01-01)" in plan and "LessThan(order_date,2020-01-01)" in plan
 
 
+def test_date_range_of_both_years_reaches_scan(spark, small):
+    plan = _plan(sales.customers_both_years(spark, small))
+    # Spark cuts the list of pushed filters short, so the upper end is looked up in the filter itself.
+    assert "GreaterThanOrEqual(order_date,2019-01-01)" in plan and re.search(r"order_date#[0-9]+ <= 20[0-9]{2}-12-31", plan)
+
+
+@pytest.mark.parametrize("job", [posts.post_emails, posts.post_entities, posts.post_number_spans, posts.python_mentions])
+def test_bodies_are_not_shuffled(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Aggregate [post_id") :].splitlines()[0]
+    assert "first(body" not in below
+
+
+def test_positions_take_one_scan_for_cuts(spark, small):
+    assert "percentile_approx" not in _plan(staff.salary_row_number(spark, small))
+
+
 def test_only_needed_columns_are_read(spark, small):
     plan = _plan(sales.sales_by_city(spark, small))
     assert "ReadSchema: struct<sales:string,city:string>" in plan or "struct<sales:string,city:string>" in plan

@@ -81,6 +81,13 @@ def test_shifted_values_default_and_null(spark):
     assert lag == {2: Decimal(0), 1: None, 3: Decimal(3)}
 
 
+@pytest.mark.parametrize("offset", [-7, -2, 1, 3])
+def test_shifts_across_blocks(spark, offset):
+    rows = spark.range(1, 24).selectExpr("id", "if(id % 5 = 0, null, id * 10) as v")
+    got = {r.id: r.o for r in W.shifted_value(rows, "v", "id", offset, -1, "o", block=4).collect()}
+    assert got == {i: -1 if not 1 <= i + offset <= 23 else None if (i + offset) % 5 == 0 else (i + offset) * 10 for i in range(1, 24)}
+
+
 def test_exact_median(spark):
     df = _table(spark, [(i, "x", None if v is None else Decimal(v)) for i, v in enumerate([5, 1, 9, 7, None])])
     assert W.exact_median(df, "v").first().median == 6.0
