@@ -70,11 +70,12 @@ def neighbour_votes(
     """``docs`` with a quality score from 0 to 1 in ``score_col``.
 
     ``labelled`` has the columns ``id``, ``text`` and ``label`` (0 or 1). Up to ``max_labelled`` rows
-    are used; rows with a null label are not. Texts without any term, null ones included, have no
+    are used, one for each id; rows with a null label are not. Texts without any term, null ones included, have no
     neighbours and score 0, and so do all texts when nothing is labelled. All rows stay.
     """
-    good, bad = (labelled.where(F.col("label") == v).orderBy(F.xxhash64("id"), "id").select("id").limit(max_labelled // 2) for v in (1, 0))
-    chosen = labelled.join(F.broadcast(good.union(bad).distinct()), "id", "left_semi").where("label is not null")
+    ids = labelled.where("label is not null").groupBy("id").agg(F.min("label").alias("label"))
+    good, bad = (ids.where(F.col("label") == v).orderBy(F.xxhash64("id"), "id").limit(max_labelled // 2) for v in (1, 0))
+    chosen = labelled.join(F.broadcast(good.union(bad)), ["id", "label"], "left_semi").dropDuplicates(["id"])
     rows = chosen.select(term_weights(F.col("text")), "label")
     table = rows.toArrow()
     terms = np.stack(table[0].to_numpy()) if len(table) else np.zeros((1, _PAIRS + 1), np.float32)

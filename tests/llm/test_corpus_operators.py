@@ -123,7 +123,8 @@ def test_line_rules(spark):
 
 def test_votes_of_neighbours(spark):
     rows = [(i, _prose(i, 40) if i % 2 else _prose(i, 40).replace(" ", "%% "), i % 2) for i in range(80)]
-    labelled = spark.createDataFrame(rows[:60] + [(99, "?", None)], "id long, text string, label int")
+    # A row that is repeated often has one vote.
+    labelled = spark.createDataFrame(rows[:60] + [(99, "?", None)] + [rows[0]] * 300, "id long, text string, label int")
     new = spark.createDataFrame([(i, t) for i, t, _ in rows[60:]] + [(100, None), (101, "")], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in quality_votes.neighbour_votes(new, labelled).collect()}
     assert all((scores[i] >= 0.7) == bool(label) for i, _, label in rows[60:]) and scores[100] == scores[101] == 0
