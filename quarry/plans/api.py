@@ -3,7 +3,9 @@ status counts and latency percentiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import utc_day
@@ -91,26 +93,44 @@ def api_latency_percentiles_approx(spark: SparkSession, root: str, accuracy: int
     return agg.select("api", "n", *[F.col("q")[i].cast("int").alias(f"p{p}") for i, p in enumerate(PERCENTILES)])
 
 
+def edit_nested(document: Column, key: str, edit: Callable[[Column], Column]) -> Column:
+    """A map of JSON texts in which ``edit`` has changed the object at ``key``, itself read as a map.
+
+    The edited object's values are texts. Other keys keep theirs.
+    """
+    return F.transform_values(document, lambda k, v: F.when(k == key, F.to_json(edit(F.from_json(v, "map<string,string>")))).otherwise(v))
+
+
+def _tagged(meta: Column) -> Column:
+    """The map with the entry ``source`` set."""
+    return F.map_concat(F.map_filter(meta, lambda k, v: k != "source"), F.create_map(F.lit("source"), F.lit("quote_api")))
+
+
+def _trimmed(meta: Column) -> Column:
+    """The map without ``exchangeName``."""
+    return F.map_filter(meta, lambda k, v: k != "exchangeName")
+
+
 def quote_meta_maps(spark: SparkSession, root: str) -> DataFrame:
     """Each quote's meta object as a map, with a key read, a key set and a key dropped.
 
-    ``currency`` is read from the map, ``previous_close`` from a nested path,
-    ``tagged`` adds a ``source`` entry and ``trimmed`` drops ``exchangeName``.
+    ``currency`` and ``previous_close`` are read from the map, ``tagged`` adds a ``source``
+    entry and ``trimmed`` drops ``exchangeName``. ``edited_result`` is the whole result with
+    both edits made to the meta object inside it.
     """
     quotes = responses(spark, root).where(F.col("api") == "quote")
-    meta_text = F.get_json_object("body", "$.chart.result[0].meta")
-    meta = F.from_json(meta_text, "map<string,string>")
-    return quotes.select("response_id", "symbol", meta.alias("meta")).select(
+    result = F.from_json(F.get_json_object("body", "$.chart.result[0]"), "map<string,string>")
+    meta = F.from_json(F.try_element_at("result", F.lit("meta")), "map<string,string>")
+    return quotes.select("response_id", "symbol", result.alias("result")).withColumn("meta", meta).select(
         "response_id",
         "symbol",
         "meta",
         F.map_keys("meta").alias("keys"),
         F.try_element_at("meta", F.lit("currency")).alias("currency"),
         F.try_element_at("meta", F.lit("chartPreviousClose")).try_cast("double").alias("previous_close"),
-        F.map_concat(F.map_filter("meta", lambda k, v: k != "source"), F.create_map(F.lit("source"), F.lit("quote_api"))).alias(
-            "tagged"
-        ),
-        F.map_filter("meta", lambda k, v: k != "exchangeName").alias("trimmed"),
+        _tagged(F.col("meta")).alias("tagged"),
+        _trimmed(F.col("meta")).alias("trimmed"),
+        edit_nested(F.col("result"), "meta", lambda m: _tagged(_trimmed(m))).alias("edited_result"),
     )
 
 

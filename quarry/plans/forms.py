@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import whole_number
 from quarry.functions.text import WHITESPACE, ascii_digits, strip_space
-from quarry.operators.columns import age_band, eligibility
+from quarry.operators.columns import age_band, cast_columns, eligibility
 from quarry.operators.validation import error_list, full_match, route, validate_domain
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
@@ -26,6 +26,12 @@ def forms(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     return rows.dropDuplicates(["form_id"]) if distinct else rows
 
 
+def form_typed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The typed age and birth day as numbers, NULL where the entry is none, and the form id as text."""
+    typed = forms(spark, root).select("form_id", "age", "birth_day")
+    return cast_columns(typed, {"form_id": "string", "age": "int", "birth_day": "int"}, strict=False)
+
+
 def form_age_bands(spark: SparkSession, root: str) -> DataFrame:
     """child, teenager, adult or senior citizen from the typed age."""
     age = whole_number("age")

@@ -5,6 +5,7 @@ All texts, names, numbers and messages are made up.
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 from quarry.operators.code_style import style_issues
@@ -67,14 +68,28 @@ def test_numbers_are_masked_in_posts(spark):
     assert _sorted(posts.post_pii_redaction(spark, root)) == [(i, clean, n) for i, (_, clean, n) in bodies.items()]
 
 
-def test_parts_of_text_files(spark):
-    bodies = [(1, "héllo wörld\r\nnext\rlast\n"), (2, ""), (3, "ab"), (4, None), (5, "\na🙂bcdef")]
-    root = _save(spark, "text_posts", bodies, "post_id long, body string")
-    assert _sorted(storage.post_text_partial_reads(spark, root)) == [
+def test_parts_of_texts(spark):
+    files = spark.createDataFrame([(1, "héllo wörld\r\nnext\rlast\n"), (2, ""), (3, "ab"), (5, "\na🙂bcdef")], "post_id long, text string")
+    assert _sorted(storage.text_parts(files, "post_id")) == [
         (1, "héllo wörld", "héllo", " wörld\nnext\nlast\n"), (2, "", "", ""), (3, "ab", "ab", ""), (5, "", "\na🙂bc", "def"),
     ]
 
 
+def test_nested_map_edits(spark):
+    body = '{"chart": {"result": [{"meta": {"currency": "USD", "exchangeName": "X", "chartPreviousClose": 1.5}, "timestamp": [7]}], "error": null}}'
+    root = _save(spark, "api_responses", [(1, "quote", "A", body), (2, "quote", "B", None), (3, "quote", "C", '{"chart": {"result": null}}')], "response_id long, api string, symbol string, body string")
+    got = {r.response_id: r for r in api.quote_meta_maps(spark, root).collect()}
+    assert got[1].currency == "USD" and got[1].previous_close == 1.5 and got[1].tagged["source"] == "quote_api"
+    edited = {k: json.loads(v) for k, v in got[1].edited_result.items()}
+    assert edited == {"meta": {"currency": "USD", "chartPreviousClose": "1.5", "source": "quote_api"}, "timestamp": [7]}
+    assert got[2].edited_result is got[3].edited_result is got[3].meta is None
+
+
+def test_form_fields_are_cast(spark):
+    root = _save(spark, "person_forms", [(1, "31", "7"), (1, "31", "7"), (2, "old", None), (3, " 5 ", "99999999999")], "form_id long, age string, birth_day string")
+    assert _sorted(forms.form_typed_fields(spark, root)) == [("1", 31, 7), ("2", None, None), ("3", 5, None)]
+
+
 def test_register_takes_the_latest_form(spark):
     day = [datetime(2019, 5, d) for d in range(1, 4)]
     rows = [

@@ -9,7 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from quarry.operators import mail as M
-from quarry.plans import api, charts, mail, payroll, storage, streams
+from quarry.plans import api, charts, mail, payroll, storage
 from quarry.session import work_dir
 from tests.conftest import same_rows
 
@@ -19,45 +19,6 @@ def test_format_conversion_keeps_every_value(spark, medium):
     assert same_rows(storage.sales_format_convert(spark, medium).collect(), original.collect())
 
 
-def test_csv_load_routes_and_counts(spark, small):
-    rows = storage.sales_csv_load(spark, small)
-    total = storage.read_table(spark, small, "shop_orders").count()
-    assert rows.count() == total
-    bad = rows.where(F.size("errors") > 0)
-    assert bad.where(F.col("price_amount").isNotNull() & F.array_contains("errors", "price_each")).count() == 0
-
-
-def test_stream_ingest_equals_batch_load(spark, small):
-    batch = storage.sales_csv_load(spark, small).where(F.size("errors") == 0).drop("errors")
-    assert same_rows(streams.sales_stream_ingest(spark, small).collect(), batch.collect())
-
-
-def test_hashtag_stream_equals_batch(spark, small):
-    from quarry.streaming.jobs import hashtag_day_counts
-
-    posts = storage.read_table(spark, small, "text_posts")
-    assert same_rows(streams.post_stream_hashtag_counts(spark, small).collect(), hashtag_day_counts(posts).collect())
-
-
-def test_quote_stream_equals_batch(spark, small):
-    prices = api.quote_prices(spark, small).join(
-        storage.read_table(spark, small, "api_responses").select("response_id", "requested_at"), "response_id"
-    ).where(F.col("price").isNotNull())
-    best = {}
-    for r in prices.collect():
-        k = (r.requested_at, r.response_id)
-        if r.symbol not in best or k > best[r.symbol][0]:
-            best[r.symbol] = (k, r.price)
-    want = [(s, v[1], v[0][0], v[0][1]) for s, v in best.items()]
-    assert same_rows(streams.quote_stream_latest(spark, small).collect(), want)
-
-
-def test_mail_stream_one_row_per_message(spark, small):
-    got = streams.mail_stream_previews(spark, small)
-    keys = storage.read_table(spark, small, "mail_messages").select("mailbox", "seq").distinct().count()
-    assert got.count() == keys == got.select("mailbox", "seq").distinct().count()
-
-
 def test_latest_previews_match_python(spark, small):
     raw = storage.read_table(spark, small, "mail_messages").collect()
     boxes = collections.defaultdict(dict)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
 
 from quarry.operators import sales as S
-from quarry.plans import posts, storage, streams
+from quarry.plans import posts, storage
 from quarry.session import require_local, work_dir
+from quarry.sources.csv_files import write_plain_csv
+from quarry.streaming import jobs
 
 LINE = "customer_id long, product_category string, order_date string, sales string"
 
@@ -22,12 +24,17 @@ def _save(spark, name, rows, schema, parts=1):
 
 
 def test_text_lines_are_numbered(spark):
-    bodies = [(1, "a\nb\n"), (2, "a\r\nb\rc"), (3, ""), (4, None), (5, "x\n\ny"), (1, "a\nb\n")]
-    root = _save(spark, "text_posts", bodies, "post_id long, body string")
-    got = sorted(tuple(r) for r in storage.post_text_lines(spark, root).collect())
+    files = spark.createDataFrame([(1, "a\nb\n"), (2, "a\r\nb\rc"), (3, ""), (5, "x\n\ny")], "post_id long, text string")
+    got = sorted(tuple(r) for r in storage.text_lines(files, "post_id").collect())
     assert got == [(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 2, "b"), (2, 3, "c"), (5, 1, "x"), (5, 2, ""), (5, 3, "y")]
 
 
+def test_text_files_keep_their_line_ends(spark):
+    out = work_dir(spark, "texts")
+    spark.createDataFrame([(1, "a\r\nb\n"), (2, "")], "id int, body string").repartition("id").write.partitionBy("id").text(out)
+    assert sorted((r.id, r.text) for r in storage.read_text_files(spark, out).collect()) == [(1, "a\r\nb\n"), (2, "")]
+
+
 def test_shares_are_rounded_once(spark):
     rows = [(1, "a", "2019-01-01", "12344999.99"), (1, "b", "2019-01-01", "87655000.01"), (1, "c", "2018-01-01", "5")]
     got = {r[0]: r[2] for r in S.category_contribution(spark.createDataFrame(rows, LINE), 2019).collect()}
@@ -48,23 +55,58 @@ def test_audit_log_grows(spark):
     assert posts.post_pii_audit(spark, root, log).count() == 2
 
 
-def test_hashtag_stream_reads_folder_tables_by_utc_day(spark):
-    rows = [(i, datetime(2019, 5, 1, 23, 30), "#tea time") for i in range(6)] + [(0, datetime(2019, 5, 1, 23, 30), "#tea time")]
-    root = _save(spark, "text_posts", rows, "post_id long, posted_at timestamp, body string", parts=3)
+def _arrive(spark, folder, rows, schema, parts=1):
+    spark.createDataFrame(rows, schema).repartition(parts).write.mode("append").parquet(folder)
+
+
+def test_hashtags_are_counted_by_utc_day_across_restarts(spark):
+    schema, out = "post_id long, posted_at timestamp, body string", work_dir(spark, "hashtags")
+    late, early = datetime(2019, 5, 1, 23, 30, tzinfo=UTC), datetime(2019, 4, 30, 1, tzinfo=UTC)
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        counts = [(str(r[0]), r[1], r[2]) for r in streams.post_stream_hashtag_counts(spark, root).collect()]
+        for rows in ([(i, late, "#tea time") for i in range(6)], [(0, late, "#tea time"), (6, late, "#tea"), (7, early, "#tea #tea")]):
+            _arrive(spark, f"{out}/in", rows, schema, parts=3)
+            counts = jobs.count_hashtags(spark, f"{out}/in", schema, f"{out}/kept")
+        got = sorted((str(r[0]), r[1], r[2]) for r in counts.collect())
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    assert counts == [("2019-05-01", "#tea", 6)]
+    assert got == [("2019-04-30", "#tea", 1), ("2019-05-01", "#tea", 7)]
+
+
+def test_latest_quote_is_kept_across_restarts(spark):
+    schema, out = "response_id long, api string, symbol string, status int, requested_at timestamp, body string", work_dir(spark, "quotes")
+
+    def quote(number, symbol, day, price):
+        body = '{"chart": {"result": [{"meta": {"regularMarketPrice": %s}}], "error": null}}' % price
+        return (number, "quote", symbol, 200, datetime(2019, 5, day), body)
+
+    first = [quote(1, "A", 2, 10.5), quote(2, "B", 2, 20.5)]
+    for rows in (first, [quote(3, "A", 1, 9.5), quote(4, "B", 2, 21.5), quote(5, "C", 1, 30.5), first[0]]):
+        _arrive(spark, f"{out}/in", rows, schema)
+        kept = jobs.upsert_latest_quotes(spark, f"{out}/in", schema, f"{out}/kept")
+    assert sorted((r.symbol, r.price, r.response_id) for r in kept.collect()) == [("A", 10.5, 1), ("B", 21.5, 4), ("C", 30.5, 5)]
+
+
+def test_repeated_mail_is_previewed_once_across_restarts(spark):
+    schema, out = "mailbox string, seq long, raw binary", work_dir(spark, "mail")
+    # Made-up messages.
+    mail = [("a", i, f"From: x{i}@mail.example\nSubject: s\n\nhello".encode()) for i in range(4)]
+    for rows in (mail[:2], mail[1:] + mail[3:]):
+        _arrive(spark, f"{out}/in", rows, schema)
+        kept = jobs.preview_mail_stream(spark, f"{out}/in", schema, f"{out}/kept")
+    assert sorted((r.seq, r.sender, r.preview) for r in kept.collect()) == [(i, f"x{i}@mail.example", "hello") for i in range(4)]
 
 
-def test_load_reports_counts(spark, small, caplog):
+def test_load_reports_counts_and_routes_bad_rows(spark, caplog):
+    out = work_dir(spark, "load")
+    good = (1, 1, "c", "p", 1, "$1,000.50", "2019-01-31", "a", "2", "x", 1, "am")
+    rows = [good, good, (*good[:5], "abc", "2019-02-30", *good[7:])]
+    write_plain_csv(spark.createDataFrame(rows, storage.SALES_SCHEMA), f"{out}/csv")
     with caplog.at_level(logging.INFO, logger="quarry.plans.storage"):
-        rows = storage.sales_csv_load(spark, small).count()
-    loaded, quarantined = caplog.records[0].args["loaded"], caplog.records[0].args["quarantined"]
-    assert loaded > quarantined > 0 and loaded + quarantined == rows
+        got, counts = storage.load_sales_csv(spark, f"{out}/csv", out)
+    assert counts == {"loaded": 2, "quarantined": 1} == caplog.records[0].args
+    assert sorted((str(r.price_amount), r.errors) for r in got.collect()) == [("1000.50", [])] * 2 + [("None", ["price_each", "order_date"])]
 
 
 def test_clusters_need_a_shared_folder():
