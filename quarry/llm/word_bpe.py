@@ -13,7 +13,7 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +27,8 @@ from quarry.sources.tables import read_table
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words of more characters than this use a heap, as scans would take the square of their length.
 SHORT_WORD = 200
-#: Encoded words kept in memory by each Python process.
-REMEMBERED_WORDS = 300_000
+#: Encoded short words kept in memory by each Python process.
+REMEMBERED_WORDS = 200_000
 
 _ROWS_AT_ONCE = 128
 _NO_MERGE = 1 << 40
@@ -58,6 +58,9 @@ class WordEncoder(dict):
         self.special_parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.words = regex.compile(stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.symbols = {i: s for i, s in enumerate(byte_symbols())}
+        names = {i: part for part, i in self.ids.items()} | {t["id"]: t["content"] for t in stored["added_tokens"]}
+        self.names = np.full(max(names) + 1, None, dtype=object)
+        self.names[list(names)] = list(names.values())
 
     def __missing__(self, run: str) -> bytes:
         words = self.words(run)
@@ -65,9 +68,10 @@ class WordEncoder(dict):
             encoded = b"".join([self.stored[part] for part in self.merged(words[0])])
         else:
             encoded = b"".join([self[word] for word in words])
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[run] = encoded
+        if len(run) <= SHORT_WORD:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[run] = encoded
         return encoded
 
     def merged(self, word: str) -> list[str]:
@@ -115,33 +119,44 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, runs))
 
 
+    def encoded(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; a null text has none."""
+        rows = [self.encode(text or "") for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
+
+    def decoded(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; no ids, or a null list, give an empty text."""
+        names = self.names[ids.flatten().to_numpy()].tolist()
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
+        return pa.array([" ".join(names[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+
+
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> WordEncoder:
     return WordEncoder(vocabulary)
 
 
-def _vocabulary(spark: SparkSession, path: str):
-    """The vocabulary file, sent to the executors once. It is read where the job is started."""
-    with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+def _applied(work: Callable[[WordEncoder, pa.Array], pa.Array], kind: str, column: Column, vocabulary_path: str, spark: SparkSession) -> Column:
+    """The result of ``work`` on a column, few rows at a time, as ids and texts take more memory in Python.
 
-
-def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of each whole text, a list of integers, in ``ids_col``.
-
-    A null or empty text has no tokens. All rows and other columns stay as they are; a column
-    already called ``ids_col`` is replaced.
+    The vocabulary file is read where the job is started and sent to the executors once.
     """
-    sent = _vocabulary(docs.sparkSession, vocabulary_path)
+    with open(vocabulary_path, encoding="utf-8") as file:
+        sent = spark.sparkContext.broadcast(file.read())
 
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(sent.value)
-        for texts in batches:
-            rows = [encoder.encode(text.as_py() or "") for text in texts]
-            offsets = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
+        for rows in batches:
+            for i in range(0, len(rows), _ROWS_AT_ONCE):
+                yield work(encoder, rows[i : i + _ROWS_AT_ONCE])
 
-    return docs.withColumn(ids_col, F.arrow_udf(ids, "array<int>")(F.col(text_col)))
+    return F.arrow_udf(results, kind)(column)
+
+
+def encode(text: Column, vocabulary_path: str, spark: SparkSession) -> Column:
+    """The token ids of a whole text, a list of integers. A null or empty text has none."""
+    return _applied(WordEncoder.encoded, "array<int>", text, vocabulary_path, spark)
 
 
 def decode(ids: Column, vocabulary_path: str, spark: SparkSession) -> Column:
@@ -149,22 +164,22 @@ def decode(ids: Column, vocabulary_path: str, spark: SparkSession) -> Column:
 
     No ids, or a null list, give an empty text.
     """
-    sent = _vocabulary(spark, vocabulary_path)
+    return _applied(WordEncoder.decoded, "string", ids, vocabulary_path, spark)
 
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(sent.value)
-        tokens = {i: t for t, i in encoder.ids.items()} | {int(np.frombuffer(i, np.int32)[0]): t for t, i in encoder.special.items()}
-        for rows in batches:
-            parts = (rows[i : i + _ROWS_AT_ONCE].to_pylist() for i in range(0, len(rows), _ROWS_AT_ONCE))
-            yield pa.array([" ".join(map(tokens.__getitem__, row or ())) for part in parts for row in part], pa.string())
 
-    return F.arrow_udf(texts, "string")(ids)
+def _round_trip(encoder: WordEncoder, texts: pa.Array) -> pa.StructArray:
+    ids = encoder.encoded(texts)
+    return pa.StructArray.from_arrays([ids, encoder.decoded(ids)], ["ids", "text"])
+
 
+def encode_and_decode(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids``, as from ``encode``, and the ``decoded`` text that they stand for.
 
-def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """``docs`` with ``token_ids`` and the ``decoded`` text that they stand for."""
-    encoded = encode(docs, vocabulary_path)
-    return encoded.withColumn("decoded", decode(F.col("token_ids"), vocabulary_path, docs.sparkSession))
+    Both steps run in one Python process, so that a task holds one encoder. All rows and other
+    columns stay as they are; columns already called like the results are replaced.
+    """
+    both = _applied(_round_trip, "struct<ids:array<int>, text:string>", F.col(text_col), vocabulary_path, docs.sparkSession)
+    return docs.withColumn("token_ids", both).withColumns({"decoded": F.col("token_ids.text"), "token_ids": F.col("token_ids.ids")})
 
 
 def token_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:

@@ -88,6 +88,9 @@ def test_tokens_equal_the_tokenizers_library(docs, texts):
     for i, text in texts:
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert got[i] == (ids, library.decode(ids, skip_special_tokens=False))
+    apart = docs.select("doc_id", word_bpe.encode(F.col("text"), VOCABULARY, docs.sparkSession).alias("ids"))
+    apart = apart.select("doc_id", "ids", word_bpe.decode(F.when(F.col("doc_id") != 1, F.col("ids")), VOCABULARY, docs.sparkSession).alias("text"))
+    assert {r.doc_id: (r.ids, r.text) for r in apart.collect()} == got | {1: (got[1][0], "")}
     encoder = word_bpe.WordEncoder(open(VOCABULARY, encoding="utf-8").read())
     for text in ["ΑΣ it's 42!! <|endoftext|>x", "é\x1ca\u0085b", "日本 🙂"]:
         assert encoder.encode(text) == b"".join(i.to_bytes(4, "little") for i in library.encode(text, add_special_tokens=False).ids)
