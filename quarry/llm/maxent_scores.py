@@ -6,8 +6,7 @@ features, times that of the word in its class, which follows the word's count. T
 word before, the word before that one (a skip), and both together.
 
 The weights are trained by distributed gradient steps: every partition improves the shared weights
-on its own texts, and the results are averaged by the number of words they saw. Blocks of words
-improve the three kinds of features in turn.
+on its own texts, and the results are averaged by the number of words they saw.
 """
 
 from __future__ import annotations
@@ -100,18 +99,19 @@ def _class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return shares
 
 
-def _improve(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray, kind: int) -> None:
-    """One gradient step on a block of words, for the weights of one kind of feature and those of every context.
+def _improve(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
+    """One gradient step on a block of words, for the weights of all their features and those of every context.
 
     Each row of weights has its own step size, which falls with the squares of its slopes.
     """
     slope = _class_shares(weights, rows)
     slope[np.arange(len(classes)), classes] -= 1
-    order = np.argsort(rows[kind], kind="stable")
-    ordered = rows[kind][order]
+    used = rows.ravel()
+    order = np.argsort(used, kind="stable")
+    ordered = used[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     at = np.append(ordered[first].astype(np.int64), len(weights) - 1)
-    change = np.concatenate([np.add.reduceat(slope.take(order, axis=0), first, axis=0), slope.sum(axis=0, keepdims=True)])
+    change = np.concatenate([np.add.reduceat(slope.take(order % len(classes), axis=0), first, axis=0), slope.sum(axis=0, keepdims=True)])
     squares[at] += np.einsum("ij,ij->i", change, change) / change.shape[1]
     weights[at] -= change * (LEARNING_RATE / np.sqrt(squares[at]))[:, None]
 
@@ -151,8 +151,8 @@ def train_weights(texts: DataFrame, singles: np.ndarray, sizes: np.ndarray) -> n
                 words, starts = _tokens(texts)
                 hashes = _hashes(words)
                 rows, classes = _features(hashes, starts), word_classes(words, hashes, singles)
-                for block, i in enumerate(range(0, len(words), _BLOCK)):
-                    _improve(own, squares, rows[:, i : i + _BLOCK], classes[i : i + _BLOCK], block % len(rows))
+                for i in range(0, len(words), _BLOCK):
+                    _improve(own, squares, rows[:, i : i + _BLOCK], classes[i : i + _BLOCK])
                 seen += len(words)
             if seen:
                 yield pa.RecordBatch.from_pydict({"words": [seen], "weights": [(own * np.float32(seen)).tobytes()]})

@@ -9,6 +9,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -164,6 +165,14 @@ def test_model_beats_single_words(spark):
     assert (rows[98].n_tokens, rows[98].n_known, rows[99].n_tokens, rows[99].n_known) == (1, 1, 2, 1)
 
 
+def test_few_words_train_every_feature(spark):
+    text = "red stone river morning"
+    model, _ = maxent_scores.train(spark.createDataFrame([(text,)], "text string"))
+    words, starts = maxent_scores._tokens(pa.array([text]))
+    for rows in maxent_scores._features(maxent_scores._hashes(words), starts):
+        assert model.weights[rows].any(axis=1).all()
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_tables(spark, docs):
     import corpus_pipeline
 
