@@ -10,8 +10,8 @@ from quarry.sources.tables import read_table
 
 #: A line on more than this share of a site's pages is boilerplate ...
 MAX_PAGE_SHARE = 0.1
-#: ... if it stands on so many pages at least. On a site of few pages, any line has a large share.
-MIN_PAGES = 5
+#: ... if it stands on a second page at least. On a site of one page, every line has the whole share.
+MIN_PAGES = 2
 
 
 def _line_key(line: Column) -> Column:
@@ -26,7 +26,7 @@ def site_boilerplate(pages: DataFrame, max_page_share: float = MAX_PAGE_SHARE, m
     """Per ``site`` the hashes of its boilerplate lines, in ``boilerplate``.
 
     Pages of a site with the same text count once: copies of a page don't make its lines
-    boilerplate. A site can have few such lines, as each takes ``max_page_share`` of its pages.
+    boilerplate. The share decides on sites of every size.
     """
     keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_text), _line_key))
     once = pages.groupBy("site", F.xxhash64("text").alias("page")).agg(F.first(keys).alias("lines"))

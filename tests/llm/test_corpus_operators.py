@@ -113,6 +113,12 @@ def test_site_lines(spark):
     assert {r.text for r in got if r.doc_id > 8} == {"Shop menu", None, "", "copy"}
 
 
+def test_small_sites_lose_their_footer(spark):
+    rows = [(f"Page {site} {i}\nShop footer", site) for site, n in {"a": 1, "b": 2, "c": 4, "d": 12}.items() for i in range(n)]
+    got = site_lines.drop_site_lines(spark.createDataFrame(rows, "text string, source string")).collect()
+    assert {(r.source, r.lines_dropped, r.text.count("\n")) for r in got} == {("a", 0, 1), ("b", 1, 0), ("c", 1, 0), ("d", 1, 0)}
+
+
 def test_line_rules(spark):
     good = "\n".join(_prose(i, 60) for i in range(3))
     menu = "\n".join(" | ".join(_prose(i, 12).split()) for i in range(9))
