@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
-#: A line on more than this share of a site's pages is boilerplate ...
-MAX_PAGE_SHARE = 0.1
+#: A line on more than this share of a site's pages is boilerplate. Headers that a site puts on a tenth
+#: of its pages are well above it, short lines that come up by chance on one page in thirty below ...
+MAX_PAGE_SHARE = 0.06
 #: ... if it stands on a second page at least. On a site of one page, every line has the whole share.
 MIN_PAGES = 2
 

@@ -119,6 +119,13 @@ def test_small_sites_lose_their_footer(spark):
     assert {(r.source, r.lines_dropped, r.text.count("\n")) for r in got} == {("a", 0, 1), ("b", 1, 0), ("c", 1, 0), ("d", 1, 0)}
 
 
+def test_rare_headers_go_and_short_lines_stay(spark):
+    rows = [(i, f"Page {i}" + "\nShop header" * (i % 12 == 0) + "\nYes." * (i % 25 == 1), "a") for i in range(300)]
+    got = site_lines.drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got if r.lines_dropped} == set(range(0, 300, 12))
+    assert not any("header" in r.text for r in got) and sum("Yes." in r.text for r in got) == 12
+
+
 def test_line_rules(spark):
     good = "\n".join(_prose(i, 60) for i in range(3))
     menu = "\n".join(" | ".join(_prose(i, 12).split()) for i in range(9))
