@@ -164,6 +164,21 @@ def test_licence_notices(spark):
     assert [[n.licence for n in r.n] for r in got] == [["MIT"], ["CC-BY-NC-4.0"], [], [], []]
 
 
+def test_whole_licences_and_headers(spark):
+    templates = licence_notices.licence_templates()
+    whole = {name: texts[-1] for name, texts in templates.items() if name != "All-Rights-Reserved"}
+    header = "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"
+    rows = [(name, f"Some words first.\n{text}\nSome words after.") for name, text in whole.items()]
+    rows += [("header", header), ("cut", whole["MIT"][:200]), ("named", whole["BSD-3-Clause"].replace("the copyright holder nor", "Shop nor"))]
+    found = spark.createDataFrame(rows, "name string, text string").select("name", licence_notices.licence_notices(F.col("text")).alias("n")).collect()
+    got = {r.name: r.n for r in found}
+    for name, text in whole.items():
+        assert [(n.licence, n.coverage) for n in got[name]] == [(name, 1.0)], name
+        assert got[name][0].end - got[name][0].start > 0.98 * len(text.strip()) - 3, name
+    assert [n.licence for n in got["header"]] == ["GPL-3.0"] and [n.licence for n in got["named"]] == ["BSD-3-Clause"]
+    assert [n.licence for n in got["cut"]] == ["MIT"] and got["cut"][0].coverage < 0.3
+
+
 def test_model_beats_single_words(spark):
     rng = random.Random(5)
 
