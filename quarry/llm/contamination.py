@@ -1,13 +1,13 @@
-"""Benchmark passages in documents, found by one Aho-Corasick automaton.
+"""Benchmark passages in documents, found by Aho-Corasick automatons.
 
 Benchmark questions and answers are normalised to lower-case words and cut into windows of 13
-words. The automaton holds all windows, so each document is read once, whatever their number.
-Matches are mapped back to positions in the original text.
+words. An automaton holds all windows of a part of the benchmark, so each document is read once for
+each part, and a benchmark of common size is one part. Hits of all parts are united. Matches are mapped back to positions in the original text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -21,8 +21,10 @@ from quarry.sources.tables import read_table
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many lies in a benchmark window.
 WORDS_PER_HIT = 20
-#: Benchmark text that one automaton may hold. It is sent to every executor.
-MAX_BENCHMARK_BYTES = 8_000_000
+#: A part of the benchmark, with one automaton, is full from so many words on.
+PART_WORDS = 150_000
+#: Bytes of text that are held to be scanned for one part after the other.
+_HELD_BYTES = 1 << 25
 
 #: ASCII characters other than digits and letters separate words.
 _SPACED = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
@@ -50,7 +52,32 @@ def _automaton(items: list[tuple[str, bytes]], window_words: int) -> ahocorasick
     return automaton
 
 
-def _scan(automaton: ahocorasick.Automaton, raw: bytes) -> dict:
+def _parts(items: Iterable[tuple[str, bytes]], window_words: int) -> Iterator[list[tuple[str, bytes]]]:
+    """The items in parts of bounded size; a long item is cut so that each of its windows is whole in one part."""
+    part: list[tuple[str, bytes]] = []
+    size = 0
+    for item, raw in items:
+        words = _words(raw)
+        for i in range(0, max(1, len(words) - window_words + 1), PART_WORDS):
+            piece = words[i : i + PART_WORDS + window_words - 1]
+            part.append((item, b" ".join(piece)))
+            size += len(piece)
+            if size >= PART_WORDS:
+                yield part
+                part, size = [], 0
+    if part:
+        yield part
+
+
+def _add(hit: list[list[int]], first: int, last: int) -> None:
+    """Add a stretch of words that ends after all others, joined with those it meets."""
+    while hit and hit[-1][1] >= first:
+        first = min(first, hit.pop()[0])
+    hit.append([first, last])
+
+
+def _hits(automaton: ahocorasick.Automaton, raw: bytes) -> tuple[list[list[int]], set[str]]:
+    """The stretches of words that windows cover, and the items that hold these windows."""
     words = _words(raw)
     hit: list[list[int]] = []
     items: set[str] = set()
@@ -61,15 +88,35 @@ def _scan(automaton: ahocorasick.Automaton, raw: bytes) -> dict:
             last += text.count(" ", at, end)
             at = end
             items |= holders
-            first = last - size
-            while hit and hit[-1][1] >= first:
-                first = min(first, hit.pop()[0])
-            hit.append([first, last])
+            _add(hit, last - size, last)
+    return hit, items
+
+
+def _result(raw: bytes, found: list[tuple[list[list[int]], set[str]]]) -> dict:
+    """What a text shares with the benchmark, from the hits of each part."""
+    hit: list[list[int]] = []
+    for first, last in sorted((h for hits, _ in found for h in hits), key=lambda h: h[1]):
+        _add(hit, first, last)
     spans = []
     if hit:
         places = [m.span() for m in _WORD.finditer(raw.decode())]
         spans = [{"start": places[a][0], "end": places[b - 1][1]} for a, b in hit]
-    return {"n_words": len(words), "n_hit": sum(b - a for a, b in hit), "items": sorted(items - {None}), "spans": spans}
+    items = set().union(*(items for _, items in found))
+    return {"n_words": len(_words(raw)), "n_hit": sum(b - a for a, b in hit), "items": sorted(items - {None}), "spans": spans}
+
+
+def _held(batches: Iterator[pa.Array]) -> Iterator[list[bytes]]:
+    """The texts of several batches together, up to about _HELD_BYTES."""
+    texts: list[bytes] = []
+    size = 0
+    for batch in batches:
+        texts += utf8_texts(batch)
+        size += batch.nbytes
+        if size >= _HELD_BYTES:
+            yield texts
+            texts, size = [], 0
+    if texts:
+        yield texts
 
 
 def benchmark_hits(text: Column, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", window_words: int = WINDOW_WORDS) -> Column:
@@ -79,21 +126,27 @@ def benchmark_hits(text: Column, benchmark: DataFrame, id_col: str = "item_id",
     the ids of the items with such windows, sorted as strings; ``spans`` gives the hit stretches as
     code point offsets into the text. An item shorter than a window is one window, and one without
     words has none. Null texts have no words; items with a null id count for hits, not for ``items``.
-    Raises ValueError if the benchmark is larger than MAX_BENCHMARK_BYTES: check it in parts then.
     """
-    size = benchmark.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; one automaton holds {MAX_BENCHMARK_BYTES} at most")
-    rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).collect()
-    items = benchmark.sparkSession.sparkContext.broadcast([(item, bytes(raw or b"")) for item, raw in rows])
+    rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).toLocalIterator(prefetchPartitions=True)
+    context = benchmark.sparkSession.sparkContext
+    parts = [context.broadcast(part) for part in _parts(((item, bytes(raw or b"")) for item, raw in rows), window_words)]
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = _automaton(items.value, window_words)
+        only = _automaton(parts[0].value if parts else [], window_words) if len(parts) < 2 else None
         kind = pa.struct(
             {"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.string()), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))}
         )
-        for texts in batches:
-            yield pa.array([_scan(automaton, raw) for raw in utf8_texts(texts)], kind)
+        for texts in map(utf8_texts, batches) if only is not None else _held(batches):
+            if only is not None:
+                yield pa.array([_result(raw, [_hits(only, raw)]) for raw in texts], kind)
+                continue
+            found: list[list[tuple[list[list[int]], set[str]]]] = [[] for _ in texts]
+            for part in parts:
+                automaton = _automaton(part.value, window_words)
+                for raw, hits in zip(texts, found):
+                    hits.append(_hits(automaton, raw))
+                del automaton
+            yield pa.array(map(_result, texts, found), kind)
 
     return F.arrow_udf(scan, _RESULT)(text)
 

@@ -106,6 +106,16 @@ def test_benchmark_hits(spark):
     assert rows[0][1][hits[0].h.spans[0].start : hits[0].h.spans[0].end] == item.upper()
 
 
+def test_benchmark_of_many_parts(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    benchmark = spark.createDataFrame([(1, "red stone river " * 600_000), (2, item), (3, "river one")], "item_id long, text string")
+    text = "red stone river " * 5 + item + " end"
+    docs = spark.createDataFrame([(text,), (None,), ("nothing here",)], "text string").coalesce(1)
+    hits = [r.h for r in docs.select(contamination.benchmark_hits(F.col("text"), benchmark).alias("h")).collect()]
+    assert [(h.n_words, h.n_hit, h["items"]) for h in hits] == [(30, 29, ["1", "2", "3"]), (0, 0, []), (2, 0, [])]
+    assert [(s.start, s.end) for s in hits[0].spans] == [(0, len(text) - 4)]
+
+
 def test_site_lines(spark):
     rows = [(i, f"Shop menu\n{_prose(i, 9)}\n", "a") for i in range(8)] + [(9, "Shop menu", "b"), (10, None, "a"), (11, "", None)] + [(12, "copy", "c")] * 9
     got = site_lines.drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_page_share=0.5).collect()
