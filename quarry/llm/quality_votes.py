@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import stored
 from quarry.llm.words import utf8_texts
 from quarry.sources.tables import read_table
 
@@ -64,35 +65,41 @@ def term_weights(text: Column) -> Column:
     return F.arrow_udf(weights, "array<float>")(text)
 
 
+def _voting_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labelled: int) -> DataFrame:
+    """The ``text`` and ``label`` of the rows that vote. Ids are chosen before any text is read, so only the chosen texts move."""
+    ids = labels.where("label is not null").groupBy("id").agg(F.min("label").alias("label"))
+    present = ids.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")
+    good, bad = (present.where(F.col("label") == v).orderBy(F.xxhash64("id"), "id").limit(max_labelled // 2) for v in (1, 0))
+    chosen = stored(good.union(bad), "voters")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    return texts.groupBy("id", "label").agg(F.min("text").alias("text")).orderBy("id")
+
+
 def neighbour_votes(
-    docs: DataFrame, labelled: DataFrame, text_col: str = "text", score_col: str = "score", max_labelled: int = MAX_LABELLED
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", score_col: str = "score", max_labelled: int = MAX_LABELLED
 ) -> DataFrame:
-    """``docs`` with a quality score from 0 to 1 in ``score_col``.
+    """``docs`` with a quality score from 0 to 1 in ``score_col``, which replaces a column of that name.
 
-    ``labelled`` has the columns ``id``, ``text`` and ``label`` (0 or 1). Up to ``max_labelled`` rows
-    are used, one for each id; rows with a null label are not. Texts without any term, null ones included, have no
-    neighbours and score 0, and so do all texts when nothing is labelled. All rows stay.
+    ``labels`` has the columns ``id`` and ``label`` (0 or 1). Up to ``max_labelled`` ids vote, each
+    once; null labels don't, and of several labels or texts of an id the smallest counts. Texts without any
+    term, null ones included, have no neighbours and score 0, and so do all texts when nothing is labelled. All rows stay.
     """
-    ids = labelled.where("label is not null").groupBy("id").agg(F.min("label").alias("label"))
-    good, bad = (ids.where(F.col("label") == v).orderBy(F.xxhash64("id"), "id").limit(max_labelled // 2) for v in (1, 0))
-    chosen = labelled.join(F.broadcast(good.union(bad)), ["id", "label"], "left_semi").dropDuplicates(["id"])
-    rows = chosen.select(term_weights(F.col("text")), "label")
-    table = rows.toArrow()
+    table = _voting_texts(docs, labels, id_col, text_col, max_labelled).select(term_weights(F.col("text")), "label").toArrow()
     terms = np.stack(table[0].to_numpy()) if len(table) else np.zeros((1, _PAIRS + 1), np.float32)
-    labels = table[1].to_numpy().astype(np.float32) if len(table) else np.zeros(1, np.float32)
+    votes = table[1].to_numpy().astype(np.float32) if len(table) else np.zeros(1, np.float32)
     space = latent_space(terms, min(DIMENSIONS, len(terms)))
-    model = docs.sparkSession.sparkContext.broadcast((space, _unit(terms @ space), labels))
+    model = docs.sparkSession.sparkContext.broadcast((space, _unit(terms @ space), votes))
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        space, voters, labels = model.value
-        nearest = min(NEIGHBOURS, len(labels))
+        space, voters, votes = model.value
+        nearest = min(NEIGHBOURS, len(votes))
         for texts in batches:
             raws, out = utf8_texts(texts), []
             for i in range(0, len(raws), _BLOCK):
                 cosines = _unit(np.stack([_terms(raw) for raw in raws[i : i + _BLOCK]]) @ space) @ voters.T
                 best = np.argpartition(cosines, -nearest, axis=1)[:, -nearest:]
                 weights = np.maximum(np.take_along_axis(cosines, best, axis=1), 0)
-                out.append((weights * labels[best]).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-12))
+                out.append((weights * votes[best]).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-12))
             yield pa.array(np.clip(np.concatenate(out) if out else [], 0, 1), pa.float64())
 
     return docs.withColumn(score_col, F.arrow_udf(scores, "double")(F.col(text_col)))
@@ -102,7 +109,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document; a fourth of the ids is held out from the labelled texts."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    labelled = docs.join(labels, "doc_id").withColumnRenamed("doc_id", "id")
-    scored = neighbour_votes(docs, labelled)
+    labels = read_table(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    scored = neighbour_votes(docs, labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

@@ -5,10 +5,12 @@ All texts are made up.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -149,12 +151,25 @@ def test_line_rules(spark):
 
 
 def test_votes_of_neighbours(spark):
-    rows = [(i, _prose(i, 40) if i % 2 else _prose(i, 40).replace(" ", "%% "), i % 2) for i in range(80)]
-    # A row that is repeated often has one vote.
-    labelled = spark.createDataFrame(rows[:60] + [(99, "?", None)] + [rows[0]] * 300, "id long, text string, label int")
-    new = spark.createDataFrame([(i, t) for i, t, _ in rows[60:]] + [(100, None), (101, "")], "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in quality_votes.neighbour_votes(new, labelled).collect()}
-    assert all((scores[i] >= 0.7) == bool(label) for i, _, label in rows[60:]) and scores[100] == scores[101] == 0
+    texts = {i: _prose(i, 40) if i % 2 else _prose(i, 40).replace(" ", "%% ") for i in range(80)} | {99: "?", 100: None, 101: ""}
+    # Rows of an id that is repeated often have one vote, and of unlabelled, unknown and later ids none.
+    labels = [(i, i % 2) for i in range(60)] + [(99, None), (500, 1)] + [(0, 0)] * 300
+    docs = spark.createDataFrame([(i, t, 0.5) for i, t in texts.items()] + [(0, texts[0], 0.5)] * 20, "doc_id long, text string, score double")
+    scores = {r.doc_id: r.score for r in quality_votes.neighbour_votes(docs, spark.createDataFrame(labels, "id long, label int")).collect()}
+    assert all((scores[i] >= 0.7) == bool(i % 2) for i in range(60, 80)) and scores[100] == scores[101] == 0
+
+    terms = {i: quality_votes._terms((t or "").encode()) for i, t in texts.items()}
+    space = quality_votes.latent_space(np.stack([terms[i] for i in range(60)]))
+    places = {i: t @ space for i, t in terms.items()}
+    cosine = lambda a, b: float(a @ b) / max(1e-12, math.hypot(*a) * math.hypot(*b))
+    for i in range(80):
+        nearest = sorted(((cosine(places[i], places[j]), j % 2) for j in range(60)), reverse=True)[: quality_votes.NEIGHBOURS]
+        assert scores[i] == pytest.approx(sum(c * label for c, label in nearest) / sum(c for c, _ in nearest), abs=1e-3)
+
+
+def test_votes_without_labels(spark, docs):
+    none = spark.createDataFrame([(1, None)], "id long, label int")
+    assert {r.score for r in quality_votes.neighbour_votes(docs, none).collect()} == {0.0}
 
 
 def test_personal_data(spark):
