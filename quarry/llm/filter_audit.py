@@ -105,10 +105,11 @@ def filter_interactions(docs: DataFrame, labels: DataFrame, part_col: str = "sou
         F.col(id_col).alias("id"), F.coalesce(part_col, F.lit("")).alias("part"), failed_filters(F.col(text_col)).alias("tests"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("content")
     )
     judged = stored(judged, "filter-audit")
-    first = judged.groupBy("content").agg(F.min("id").alias("first"))
+    # Stored, so that the join below starts from two plain shuffles, of which Spark splits a text with very many copies.
+    copied = stored(judged.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "filter-audit-copies")
     marks = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     copy = F.coalesce(F.col("id") > F.col("first"), F.lit(False))
-    known = judged.join(first, "content").withColumn("failed", F.col("tests") + F.when(copy, 16).otherwise(0)).join(marks, "id", "left")
+    known = judged.join(copied, "content", "left").withColumn("failed", F.col("tests") + F.when(copy, 16).otherwise(0)).join(marks, "id", "left")
     found = known.select("part", "failed", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")))
     partial = found.mapInArrow(_survivors, "part string, total array<long>, good array<long>, toxic array<long>")
     sums = partial.groupBy("part").agg(*(F.array(*(F.sum(F.get(c, F.lit(s))) for s in range(_SETS))).alias(c) for c in ("total", "good", "toxic")))
