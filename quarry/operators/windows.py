@@ -1,25 +1,17 @@
 """Ranking and running windows over a whole table without a single-partition window.
 
-A window with no PARTITION BY moves every row to one task. :func:`order_positions`
-gives the same numbers (row number, rank, dense rank, rows and sum up to and including
-ties, partition size) while keeping the work spread out:
-
-1. Approximate quantiles of the ordering value cut the value range into buckets.
-   A value equal to a cut point gets a *point bucket* of its own; values strictly
-   between two cut points share a *range bucket*. A value holding a large share of
-   the rows is therefore always alone in a point bucket, and every range bucket holds
-   about 1/``buckets`` of the rows.
-2. Point buckets, whose rows all tie, are split further by quantiles of a second
-   column (the tie-breaker), so even a value holding a third of the table is sorted
-   by many tasks.
-3. A small table of per-segment counts, sums and distinct counts is prefix-summed and
-   broadcast back; each row's global numbers are its segment's offsets plus the
-   numbers of an ordinary window inside the segment.
-
-The small tables have at most ``(2 * buckets + 2) * splits`` rows per partition key.
-Everything is expressed with DataFrame operations, so Catalyst plans the shuffles. The cut
-points of a whole table are computed when :func:`order_positions` is called and stand in the plan
-as constants, so that all steps cut alike however often Spark runs them.
+A window with no PARTITION BY moves every row to one task, and one by department moves a whole
+department. :func:`order_positions` gives the same numbers from counts instead:
+
+1. A histogram counts the rows of each value. Rows are combined before the shuffle, so a value that
+   half of the table has costs no more than any other.
+2. Rank, dense rank, rows and sum up to and including ties depend on the value alone. They are
+   running totals over the histogram, which is cut into ranges of values where it is long itself.
+3. Only the row number depends on the row. Rows are numbered among those of their value. A value
+   with more than ``max_rows`` rows is first cut into pieces by quantiles of the tie-breaker.
+
+No window holds more than ``max_rows`` rows, however many a value or a group has, unless more rows
+than that share a value and a tie-breaker.
 """
 
 from __future__ import annotations
@@ -30,45 +22,92 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows that a bucket of a whole table should hold at most, and the least number of buckets.
-ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS = 64
-# Places of a running position that one task looks back or ahead in.
+from quarry.sources.tables import stored
+
+#: Rows that one window of a ranking may hold.
+MAX_ROWS = 2_000_000
+#: Places of a running position that one task looks back or ahead in.
 ROWS_PER_BLOCK = 1_000_000
 
-_NULL_FIRST_CODE = -1
-_NULL_LAST_CODE = 1 << 30
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
-def _quantile_cuts(df: DataFrame, cols: dict[str, int], keys: list[str]) -> DataFrame:
-    """One aggregate giving, per key, the distinct approximate quantile cut points of
-    each column in ``cols`` (column -> number of pieces), named ``__cuts_<column>``."""
-    aggs = []
-    for col, n in cols.items():
-        fractions = F.array(*[F.lit(i / n) for i in range(1, n)])
-        aggs.append(F.array_distinct(F.percentile_approx(F.col(col), fractions, 10000)).alias(f"__cuts_{col}"))
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
+def _pieces_of_ties(df: DataFrame, value: str, tiebreak: str, keys: list[str], max_rows: int) -> DataFrame:
+    """``df`` with ``__piece``: which part of the rows of its value a row is in, by the tie-breaker.
 
-def _with_constant_cuts(df: DataFrame, cols: dict[str, int]) -> DataFrame:
-    """The cut points of the whole table as constant columns named ``__cuts_<column>``."""
-    found = _quantile_cuts(df, cols, []).first()
-    constants = {}
-    for col in cols:
-        cuts = found[f"__cuts_{col}"]
-        points = F.lit(None) if cuts is None else F.array(*map(F.lit, cuts))
-        constants[f"__cuts_{col}"] = points.cast(f"array<{df.schema[col].dataType.simpleString()}>")
-    return df.withColumns(constants)
+    Pieces are aimed at less than half of ``max_rows``, as only every so many of the common
+    quantiles serve as cuts of a value. There are fewer cuts than twice the rows over the aim.
+    """
+    aim = max(1, int(0.45 * max_rows))
+    counts = df.groupBy(*keys, value).agg(F.count("*").alias("__rows"))
+    most = counts.agg(F.max("__rows")).first()[0] or 0
+    if most <= max_rows:
+        return df.withColumn("__piece", F.lit(0))
+    crowded = stored(counts.where(F.col("__rows") > max_rows), "crowded-values")
+    pieces = ceil(most / aim)
+    quantiles = F.percentile_approx(tiebreak, [i / pieces for i in range(1, pieces)], max(10_000, 50 * pieces))
+    own = F.ceil(F.col("__rows") / aim)
+    cuts = _null_safe_join(df, F.broadcast(crowded), [*keys, value]).groupBy(*keys, value, "__rows").agg(quantiles.alias("__all"))
+    chosen = F.filter("__all", lambda _, i: F.floor((i + 1) * own / pieces) > F.floor(i * own / pieces))
+    cut = _null_safe_join(df, F.broadcast(cuts.select(*keys, value, chosen.alias("__cuts"))), [*keys, value], "left")
+    passed = F.when(F.col(tiebreak).isNull(), F.size("__cuts")).otherwise(F.size(F.filter("__cuts", lambda c: c < F.col(tiebreak))))
+    return cut.withColumn("__piece", F.when(F.col("__cuts").isNull(), 0).otherwise(passed)).drop("__cuts")
+
+
+def _running_counts(counts: DataFrame, value: str, keys: list[str], descending: bool, nulls_first: bool, max_rows: int) -> DataFrame:
+    """The histogram with running totals: rows ahead of the value and of the piece, rows, sum and values through it, and rows of the group."""
+    v = F.col(value)
+    ranges = ceil(counts.count() / max_rows)
+    cuts = counts.agg(F.percentile_approx(value, [i / ranges for i in range(1, ranges)], max(10_000, 50 * ranges))).first()[0] if ranges > 1 else None
+    if cuts:
+        points = F.array(*map(F.lit, sorted(set(cuts)))).cast(f"array<{counts.schema[value].dataType.simpleString()}>")
+        place = F.size(F.filter(points, lambda c: c > v if descending else c < v))
+    else:
+        place = F.lit(0)
+    ranged = counts.withColumn("__range", F.when(v.isNull(), -1 if nulls_first else ranges + 1).otherwise(place))
+
+    order = {(True, True): v.desc_nulls_first(), (True, False): v.desc_nulls_last(), (False, True): v.asc_nulls_first(), (False, False): v.asc_nulls_last()}[descending, nulls_first]
+    group = Window.partitionBy(*keys)
+    ahead = group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*keys, "__range").agg(F.sum("__rows").alias("__r"), F.sum("__sum").alias("__s"), F.count_distinct(F.struct(value)).alias("__v"))
+    offsets = totals.select(
+        *keys, "__range", *(F.coalesce(F.sum(c).over(ahead), F.lit(0)).alias(f"{c}_ahead") for c in ("__r", "__s", "__v")), F.sum("__r").over(group).alias("__n_rows")
+    )
+    inside = Window.partitionBy(*keys, "__range")
+    through = inside.orderBy(order)
+    same = Window.partitionBy(*keys, "__range", value)
+    before = same.orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = ranged.withColumns(
+        {
+            "__through": F.sum("__rows").over(through),
+            "__through_sum": F.sum("__sum").over(through),
+            "__dense": F.dense_rank().over(through),
+            "__tied": F.sum("__rows").over(same),
+            "__pieces_ahead": F.coalesce(F.sum("__rows").over(before), F.lit(0)),
+        }
+    )
+    found = _null_safe_join(numbered, offsets, [*keys, "__range"])
+    ahead_of_value = F.col("__r_ahead") + F.col("__through") - F.col("__tied")
+    return found.select(
+        *keys,
+        value,
+        "__piece",
+        ahead_of_value.alias("__ahead"),
+        (ahead_of_value + F.col("__pieces_ahead")).alias("__piece_ahead"),
+        (F.col("__r_ahead") + F.col("__through")).alias("__through_rows"),
+        F.when(v.isNotNull(), F.col("__s_ahead") + F.col("__through_sum")).alias("__through_sum"),
+        (F.col("__v_ahead") + F.col("__dense")).alias("__dense_rank"),
+        "__n_rows",
+    )
 
 
-def _join_small(big: DataFrame, small: DataFrame, keys: list[str], bounded: bool) -> DataFrame:
-    """Join a small per-key table onto the rows; NULL keys match each other."""
-    if not keys:
-        return big.crossJoin(F.broadcast(small))
-    renamed = small.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in small.columns if c not in keys])
-    cond = [big[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys]
-    side = F.broadcast(renamed) if bounded else renamed
-    return big.join(side, cond, "inner").drop(*[f"__k_{k}" for k in keys])
+def _histogram(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    counts = df.groupBy(*keys, value, "__piece").agg(F.count("*").alias("__rows"), F.sum(value).alias("__sum"))
+    return stored(counts, "histogram")
 
 
 def order_positions(
@@ -78,121 +117,27 @@ def order_positions(
     partition_by: Sequence[str] = (),
     descending: bool = True,
     nulls_first: bool = True,
-    buckets: int | None = None,
-    splits: int = 32,
+    max_rows: int = MAX_ROWS,
     prefix: str = "_",
 ) -> DataFrame:
     """Add global ordering numbers for ``value`` within each ``partition_by`` group.
 
     Added columns (names start with ``prefix``):
-    ``row_num`` 1..n in (value, tiebreak) order, when ``tiebreak`` is given;
+    ``row_num`` 1..n in (value, tiebreak) order, when ``tiebreak`` is given, NULL ones last;
     ``rank`` 1 + rows strictly ahead; ``dense_rank`` 1 + distinct values ahead (NULL is
     one value); ``through_rows`` rows ahead or tied; ``through_sum`` sum of non-NULL
     values ahead or tied (NULL for NULL values); ``n_rows`` the group size.
-
-    Without ``buckets``, their number follows the number of rows of a whole table.
+    NULL keys form one group. The value and the tie-breaker are numbers, dates or times.
     """
     keys = list(partition_by)
-    if buckets is None:
-        buckets = MIN_BUCKETS if keys else max(MIN_BUCKETS, ceil(df.count() / ROWS_PER_BUCKET))
-    v = F.col(value)
-    wanted = {value: buckets}
-    if tiebreak is not None and tiebreak != value:
-        wanted[tiebreak] = splits
-    rows = _join_small(df, _quantile_cuts(df, wanted, keys), keys, bounded=False) if keys else _with_constant_cuts(df, wanted)
-    cuts = F.col(f"__cuts_{value}")
-
-    # Bucket code: increases along the requested order; NULL values form their own bucket.
-    if descending:
-        passed = F.size(F.filter(cuts, lambda b: b > v))
-    else:
-        passed = F.size(F.filter(cuts, lambda b: b < v))
-    is_point = F.coalesce(F.array_contains(cuts, v), F.lit(False))
-    null_code = _NULL_FIRST_CODE if nulls_first else _NULL_LAST_CODE
-    code = F.when(v.isNull(), F.lit(null_code)).otherwise(passed * 2 + is_point.cast("int"))
-    point = v.isNull() | is_point
-    rows = rows.withColumn("__code", code.cast("int")).withColumn("__point", point)
-
-    if len(wanted) > 1:
-        # Rows of a point bucket all tie; split them by the tie-breaker's quantiles.
-        t = F.col(tiebreak)
-        split_cuts = F.col(f"__cuts_{tiebreak}")
-        sub = F.when(F.col("__point"), F.coalesce(F.size(F.filter(split_cuts, lambda b: b < t)), F.lit(0)))
-        rows = rows.withColumn("__sub", F.coalesce(sub, F.lit(0)).cast("int"))
-    else:
-        rows = rows.withColumn("__sub", F.lit(0))
-    rows = rows.drop(*[f"__cuts_{c}" for c in wanted])
-
-    seg_keys = keys + ["__code", "__sub"]
-    segments = rows.groupBy(*seg_keys).agg(
-        F.count(F.lit(1)).alias("__seg_rows"),
-        F.sum(v).alias("__seg_sum"),
-        F.countDistinct(v).alias("__seg_distinct"),
-        F.max(F.col("__point").cast("int")).alias("__seg_point"),
-    )
-    bucket = segments.groupBy(*keys, "__code").agg(
-        F.sum("__seg_rows").alias("__b_rows"),
-        F.sum("__seg_sum").alias("__b_sum"),
-        # A point bucket holds one value (NULL counts as one); a range bucket is one segment.
-        F.when(F.max("__seg_point") == 1, F.lit(1)).otherwise(F.max("__seg_distinct")).alias("__b_distinct"),
-    )
-    by_code = Window.partitionBy(*keys).orderBy("__code") if keys else Window.orderBy("__code")
-    before = by_code.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    bucket = bucket.select(
-        *keys,
-        "__code",
-        "__b_rows",
-        "__b_sum",
-        F.coalesce(F.sum("__b_rows").over(before), F.lit(0)).alias("__b_rows_before"),
-        F.sum("__b_sum").over(before).alias("__b_sum_before"),
-        F.coalesce(F.sum("__b_distinct").over(before), F.lit(0)).alias("__b_distinct_before"),
-        F.sum("__b_rows").over(whole).alias("__n_rows"),
-    )
-    by_seg = (Window.partitionBy(*keys) if keys else Window).orderBy("__code", "__sub")
-    seg = segments.select(
-        *seg_keys,
-        F.coalesce(F.sum("__seg_rows").over(by_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "__s_rows_before"
-        ),
-    )
-    stats = seg.join(bucket, keys + ["__code"]) if not keys else _null_safe_join(seg, bucket, keys + ["__code"])
-    rows = _join_small(rows, stats, seg_keys, bounded=not keys)
-
-    order_v = v.desc_nulls_first() if descending and nulls_first else (
-        v.desc_nulls_last() if descending else (v.asc_nulls_first() if nulls_first else v.asc_nulls_last())
-    )
-    seg_window = Window.partitionBy(*seg_keys)
-    by_value = seg_window.orderBy(order_v)
-    through = by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    point_b = F.col("__point")
-    rows_before = F.col("__b_rows_before")
-    out = {
-        f"{prefix}rank": F.when(point_b, rows_before + 1).otherwise(rows_before + F.rank().over(by_value)),
-        f"{prefix}dense_rank": F.when(point_b, F.col("__b_distinct_before") + 1).otherwise(
-            F.col("__b_distinct_before") + F.dense_rank().over(by_value)
-        ),
-        f"{prefix}through_rows": F.when(point_b, rows_before + F.col("__b_rows")).otherwise(
-            rows_before + F.count(F.lit(1)).over(through)
-        ),
-        f"{prefix}through_sum": F.when(
-            v.isNotNull(),
-            F.coalesce(F.col("__b_sum_before"), F.lit(0))
-            + F.when(point_b, F.col("__b_sum")).otherwise(F.sum(v).over(through)),
-        ),
-        f"{prefix}n_rows": F.col("__n_rows"),
-    }
+    rows = df.withColumn("__piece", F.lit(0)) if tiebreak is None else _pieces_of_ties(df, value, tiebreak, keys, max_rows)
+    numbers = _running_counts(_histogram(rows, value, keys), value, keys, descending, nulls_first, max_rows)
+    found = _null_safe_join(rows, numbers, [*keys, value, "__piece"])
+    out = {"rank": F.col("__ahead") + 1} | {c: F.col(f"__{c}") for c in ("dense_rank", "through_rows", "through_sum", "n_rows")}
     if tiebreak is not None:
-        by_row = seg_window.orderBy(order_v, F.col(tiebreak).asc_nulls_last())
-        out[f"{prefix}row_num"] = F.col("__s_rows_before") + F.row_number().over(by_row)
-    helper = [c for c in rows.columns if c.startswith("__")]
-    return rows.withColumns(out).drop(*helper)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
-    return left.join(renamed, cond, "inner").drop(*[f"__r_{k}" for k in keys])
+        tied = Window.partitionBy(*keys, value, "__piece").orderBy(F.col(tiebreak).asc_nulls_last())
+        out["row_num"] = F.col("__piece_ahead") + F.row_number().over(tied)
+    return found.select(*df.columns, *(c.alias(f"{prefix}{name}") for name, c in out.items()))
 
 
 def ntile_of(position: Column, n_rows: Column, tiles: int) -> Column:
@@ -241,19 +186,12 @@ def group_aggregate(df: DataFrame, by: Sequence[str], *aggs: Column) -> DataFram
 
 
 def exact_median(df: DataFrame, value: str) -> DataFrame:
-    """One row: the median of the non-NULL values (mean of the two middle ones).
+    """One row: the median of the non-NULL values (mean of the two middle ones), found from the rows that each value has."""
+    present = df.select(value, F.lit(0).alias("__piece")).where(F.col(value).isNotNull())
+    counts = _running_counts(_histogram(present, value, []), value, [], False, False, MAX_ROWS)
+    n, v = F.col("__n_rows"), F.col(value).cast("double")
 
-    Positions come from :func:`order_positions`, so no task holds all values.
-    """
-    present = df.select(value).where(F.col(value).isNotNull())
-    pos = order_positions(present, value, descending=False, nulls_first=False, prefix="_m_")
-    n = F.col("_m_n_rows")
-    k1 = F.floor((n + 1) / 2)
-    k2 = F.floor(n / 2) + 1
-
-    def covers(k):
-        return (F.col("_m_rank") <= k) & (F.col("_m_through_rows") >= k)
-
-    v = F.col(value).cast("double")
-    picked = pos.agg(F.max(F.when(covers(k1), v)).alias("a"), F.max(F.when(covers(k2), v)).alias("b"))
-    return picked.select(((F.col("a") + F.col("b")) / 2).alias("median"))
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("__ahead") < place) & (F.col("__through_rows") >= place), v))
+
+    return counts.agg(((at(F.floor((n + 1) / 2)) + at(F.floor(n / 2) + 1)) / 2).alias("median"))

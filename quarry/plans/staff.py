@@ -1,9 +1,9 @@
 """Payroll window reports over the ``staff`` table.
 
 Order everywhere is salary descending with NULL salaries first; reports that need a
-strict order break ties by ``employee_id``. Whole-table windows use
-:func:`quarry.operators.windows.order_positions`, which never gathers the table into
-one task; department windows use the same operator keyed by department.
+strict order break ties by ``employee_id``. All ranking windows use
+:func:`quarry.operators.windows.order_positions`, which works from the number of rows that each
+salary has and never gathers the table or a department into one task.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def staff(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "staff")
 
 
-def _positions(spark, root, by_department=False, tiebreak=True) -> DataFrame:
+def _positions(spark, root, by_department=False, tiebreak=False) -> DataFrame:
     cols = PERSON + (["department"] if by_department else [])
     return W.order_positions(
         staff(spark, root).select(*cols),
@@ -35,18 +35,18 @@ def _positions(spark, root, by_department=False, tiebreak=True) -> DataFrame:
 
 def salary_row_number(spark: SparkSession, root: str) -> DataFrame:
     """Employees numbered 1..N by salary, highest first, ids breaking ties."""
-    return _positions(spark, root).select(*PERSON, F.col("_row_num").cast("int").alias("row_num"))
+    return _positions(spark, root, tiebreak=True).select(*PERSON, F.col("_row_num").cast("int").alias("row_num"))
 
 
 def dept_salary_row_number(spark: SparkSession, root: str) -> DataFrame:
     """Employees numbered 1..n within each department by salary."""
-    pos = _positions(spark, root, by_department=True)
+    pos = _positions(spark, root, by_department=True, tiebreak=True)
     return pos.select(*PERSON, "department", F.col("_row_num").cast("int").alias("row_num"))
 
 
 def salary_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank by salary over the whole table; ties share a rank and leave a gap."""
-    return _positions(spark, root, tiebreak=True).select(*PERSON, F.col("_rank").cast("int").alias("rank"))
+    return _positions(spark, root).select(*PERSON, F.col("_rank").cast("int").alias("rank"))
 
 
 def dept_salary_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -62,25 +62,25 @@ def salary_dense_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def salary_quartile(spark: SparkSession, root: str, tiles: int = 4) -> DataFrame:
     """Four tiles by salary position; the first tiles take the remainder."""
-    pos = _positions(spark, root)
+    pos = _positions(spark, root, tiebreak=True)
     return pos.select(*PERSON, W.ntile_of(F.col("_row_num"), F.col("_n_rows"), tiles).alias("quartile"))
 
 
 def staff_department_salary_quartile(spark: SparkSession, root: str) -> DataFrame:
     """Four tiles by salary position within each department."""
-    pos = _positions(spark, root, by_department=True)
+    pos = _positions(spark, root, by_department=True, tiebreak=True)
     return pos.select(*PERSON, "department", W.ntile_of(F.col("_row_num"), F.col("_n_rows"), 4).alias("quartile"))
 
 
 def salary_lag_two(spark: SparkSession, root: str) -> DataFrame:
     """Salary of the row two places earlier in salary order; 0.00 where none exists."""
-    pos = _positions(spark, root).select(*PERSON, "_row_num")
+    pos = _positions(spark, root, tiebreak=True).select(*PERSON, "_row_num")
     return W.shifted_value(pos, "salary", "_row_num", -2, 0, "prev_salary").select(*PERSON, "prev_salary")
 
 
 def salary_lead_one(spark: SparkSession, root: str) -> DataFrame:
     """Salary of the next row in salary order; 0.00 on the last row."""
-    pos = _positions(spark, root).select(*PERSON, "_row_num")
+    pos = _positions(spark, root, tiebreak=True).select(*PERSON, "_row_num")
     return W.shifted_value(pos, "salary", "_row_num", 1, 0, "next_salary").select(*PERSON, "next_salary")
 
 

@@ -37,8 +37,8 @@ def _plain(df, by=()):
     )
 
 
-def _ours(df, by=(), buckets=64, splits=32):
-    pos = W.order_positions(df, "v", tiebreak="id", partition_by=list(by), buckets=buckets, splits=splits)
+def _ours(df, by=(), max_rows=W.MAX_ROWS):
+    pos = W.order_positions(df, "v", tiebreak="id", partition_by=list(by), max_rows=max_rows)
     sum_ = F.when(F.col("v").isNotNull(), F.col("_through_sum"))
     return pos.select("id", "_row_num", "_rank", "_dense_rank", "_through_rows", sum_)
 
@@ -60,8 +60,27 @@ def _cases():
 @pytest.mark.parametrize("by", [(), ("dept",)])
 def test_positions_equal_plain_windows(spark, case, by):
     df = _table(spark, _cases()[case])
-    for buckets, splits in [(64, 32), (4, 3)]:
-        assert same_rows(_ours(df, by, buckets, splits).collect(), _plain(df, by).collect())
+    want = _plain(df, by).collect()
+    for max_rows in (W.MAX_ROWS, 7):
+        assert same_rows(_ours(df, by, max_rows).collect(), want)
+
+
+@pytest.mark.parametrize("descending, nulls_first", [(True, False), (False, True), (False, False)])
+def test_other_orders(spark, descending, nulls_first):
+    df = _table(spark, _cases()["nulls"])
+    order = {"desc_nulls_last": (True, False), "asc_nulls_first": (False, True), "asc_nulls_last": (False, False)}
+    name = next(k for k, v in order.items() if v == (descending, nulls_first))
+    plain = df.select("id", F.row_number().over(Window.orderBy(getattr(F.col("v"), name)(), "id")))
+    got = W.order_positions(df, "v", "id", descending=descending, nulls_first=nulls_first, max_rows=3).select("id", "_row_num")
+    assert same_rows(got.collect(), plain.collect())
+
+
+def test_tied_rows_are_cut_into_bounded_pieces(spark):
+    """One value with half of a department, ids that come in bursts, and a value just above the bound."""
+    rows = [(i * i, "a", Decimal(500)) for i in range(2000)] + [(-i, "a", Decimal(i)) for i in range(2000)] + [(i, "b", Decimal(1)) for i in range(110)]
+    pieces = W._pieces_of_ties(_table(spark, rows), "v", "id", ["dept"], 100).groupBy("dept", "v", "__piece").count()
+    sizes = [r["count"] for r in pieces.collect()]
+    assert max(sizes) <= 100 and sum(sizes) == len(rows) and len(sizes) < 2000 + 100
 
 
 def test_employee_example_values(spark):
