@@ -21,9 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
 from quarry.llm.words import utf8_texts
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 MAX_WORDS = 4
 MIN_COUNT = 30

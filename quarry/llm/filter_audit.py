@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
 from quarry.llm.words import utf8_texts
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 #: A: too few words, B: too few distinct words, C: too many capitals, D: odd marks, E: copy of a text with a smaller id.
 FILTERS = "ABCDE"

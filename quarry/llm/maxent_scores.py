@@ -23,9 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
 from quarry.llm.words import utf8_texts
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 #: Classes of single words, the first for the end of a text, and classes shared by the other words.
 SINGLE_CLASSES = 32

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
 from quarry.llm.words import utf8_texts
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 #: Labelled texts that vote, at most: half of them for each label, chosen by a hash of the id.
 MAX_LABELLED = 4000

@@ -19,9 +19,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
 from quarry.llm.words import utf8_texts
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 WINDOW_WORDS = 50
 SEED_WORDS = 10

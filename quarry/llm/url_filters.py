@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 #: Keys of the collection that one cascade covers, on average. One task builds it.
 KEYS_PER_CASCADE = 1_000_000
