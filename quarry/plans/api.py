@@ -5,17 +5,41 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from quarry.functions.cleaning import utc_day
 from quarry.operators import json_docs as J
 from quarry.operators.aggregates import top_k
-from quarry.sources.tables import read_table
+from quarry.operators.columns import grade
+from quarry.operators.schemas import json_errors
+from quarry.operators.validation import route
+from quarry.session import work_dir
+from quarry.sources.tables import read_table, stored
 
 PERCENTILES = (50, 95, 99)
 
 
+def _record(**fields) -> StructType:
+    """A record whose fields must all be there."""
+    return StructType([StructField(name, kind, nullable=False) for name, kind in fields.items()])
+
+
+#: What the body of a successful response must hold, for each API.
+BODY_SCHEMAS = {
+    "news": _record(
+        totalResults=LongType(),
+        articles=ArrayType(_record(title=StringType(), url=StringType(), source=_record(name=StringType())), containsNull=False),
+    ),
+    "quote": _record(
+        chart=_record(
+            result=ArrayType(_record(meta=_record(symbol=StringType(), currency=StringType(), regularMarketPrice=DoubleType())), containsNull=False)
+        )
+    ),
+}
+
+
 def responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_responses")
 
@@ -61,6 +85,20 @@ def quote_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def api_body_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Each error in the bodies of successful responses, with its path.
+
+    Responses that fit their API's record are written to an accepted table, the others with their errors to a reject table.
+    """
+    known = responses(spark, root).where((F.col("status") == 200) & F.col("api").isin(*BODY_SCHEMAS))
+    checked = known.withColumn("errors", json_errors("body", BODY_SCHEMAS, F.col("api")))
+    out = work_dir(spark, "api-bodies")
+    accepted, rejected = route(checked)
+    accepted.write.parquet(f"{out}/accepted")
+    rejected.write.parquet(f"{out}/rejected")
+    return spark.read.parquet(f"{out}/rejected").select("response_id", F.inline("errors"))
+
+
 def api_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each HTTP status (NULL: timeout) occurs per API."""
     return responses(spark, root).groupBy("api", "status").agg(F.count(F.lit(1)).alias("responses"))
@@ -93,6 +131,47 @@ def api_latency_percentiles_approx(spark: SparkSession, root: str, accuracy: int
     return agg.select("api", "n", *[F.col("q")[i].cast("int").alias(f"p{p}") for i, p in enumerate(PERCENTILES)])
 
 
+def api_daily_health(spark: SparkSession, root: str) -> DataFrame:
+    """Responses, share of successful ones with a grade, and exact 95th latency percentile of each API and UTC day.
+
+    Rows are first counted by latency, so a busy API costs no task more than its distinct latencies.
+    """
+    by_latency = (
+        responses(spark, root)
+        .groupBy("api", utc_day("requested_at").alias("day"), "elapsed_ms")
+        .agg(F.count("*").alias("n"), F.count_if(F.col("status") == 200).alias("ok"))
+    )
+    day = Window.partitionBy("api", "day")
+    known = F.when(F.col("elapsed_ms").isNotNull(), F.col("n"))
+    reached = 100 * F.sum(known).over(day.orderBy("elapsed_ms")) >= 95 * F.sum(known).over(day)
+    health = by_latency.withColumn("reached", reached).groupBy("api", "day").agg(
+        F.sum("n").alias("responses"),
+        (100 * F.sum("ok") / F.sum("n")).alias("availability"),
+        F.min(F.when(F.col("reached"), F.col("elapsed_ms"))).alias("p95_ms"),
+    )
+    return health.select("api", "day", "responses", "availability", grade("availability").alias("grade"), "p95_ms")
+
+
+def latency_sketches(df: DataFrame) -> DataFrame:
+    """A mergeable sketch of the latencies of each API and UTC day: a few kilobytes, whatever the number of responses."""
+    known = df.where(F.col("elapsed_ms").isNotNull())
+    return known.groupBy("api", utc_day("requested_at").alias("day")).agg(F.kll_sketch_agg_bigint(F.col("elapsed_ms").cast("long")).alias("sketch"))
+
+
+def rolling_percentiles(sketches: DataFrame, days: int) -> DataFrame:
+    """Latency percentiles of the ``days`` days up to each day that has a sketch, from the sketches alone."""
+    reach = F.explode(F.sequence("day", F.date_add("day", days - 1)))
+    periods = sketches.select("api", reach.alias("day"), "sketch").join(sketches.select("api", "day"), ["api", "day"])
+    merged = periods.groupBy("api", "day").agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    quantiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).cast("int").alias(f"p{p}") for p in PERCENTILES]
+    return merged.select("api", "day", F.kll_sketch_get_n_bigint("sketch").alias("n"), *quantiles)
+
+
+def api_weekly_latency(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Approximate latency percentiles of the week up to each day. Responses are read once, for the stored daily sketches."""
+    return rolling_percentiles(stored(latency_sketches(responses(spark, root)), "latency-sketches"), days)
+
+
 def edit_nested(document: Column, key: str, edit: Callable[[Column], Column]) -> Column:
     """A map of JSON texts in which ``edit`` has changed the object at ``key``, itself read as a map.
 
@@ -144,3 +223,9 @@ SELECT api, COUNT(elapsed_ms) AS n,
   CAST(quantile_disc(elapsed_ms, 0.95) AS INTEGER) AS p95,
   CAST(quantile_disc(elapsed_ms, 0.99) AS INTEGER) AS p99
 FROM api_responses GROUP BY api"""
+API_DAILY_HEALTH_SQL = """
+SELECT api, CAST(requested_at AS DATE) AS day, COUNT(*) AS responses, 100.0::DOUBLE * COUNT(*) FILTER (status = 200) / COUNT(*) AS availability,
+  CASE WHEN 10 * COUNT(*) FILTER (status = 200) >= 9 * COUNT(*) THEN 'A' WHEN 10 * COUNT(*) FILTER (status = 200) >= 8 * COUNT(*) THEN 'B'
+    WHEN 10 * COUNT(*) FILTER (status = 200) >= 7 * COUNT(*) THEN 'C' ELSE 'F' END AS grade,
+  CAST(list_sort(list(elapsed_ms) FILTER (elapsed_ms IS NOT NULL))[(95 * COUNT(elapsed_ms) + 99) // 100] AS INTEGER) AS p95_ms
+FROM api_responses GROUP BY 1, 2"""

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from quarry.functions.cleaning import whole_number
 from quarry.functions.text import WHITESPACE, ascii_digits, strip_space
 from quarry.operators.columns import age_band, cast_columns, eligibility
+from quarry.operators.schemas import schema_errors
 from quarry.operators.validation import error_list, full_match, route, validate_domain
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
@@ -20,6 +22,19 @@ AADHAAR_FORMAT = r"[2-9][0-9]{3}(?:[0-9]{8}| [0-9]{4} [0-9]{4})"
 # One '@' with text before it and two or more parts joined by dots after it.
 USABLE_EMAIL = r"[^@]+@[^@.]+(?:\.[^@.]+)+"
 
+#: What a form must hold; its identifiers and day of birth may be left out.
+FORM_SCHEMA = StructType(
+    [
+        StructField("full_name", StringType(), False),
+        StructField("age", IntegerType(), False, {"min": 0, "max": 120}),
+        StructField("email", StringType(), False, {"pattern": USABLE_EMAIL}),
+        StructField("visit_day", StringType(), False, {"allowed": list(VISIT_DAYS)}),
+        StructField("birth_day", IntegerType(), True, {"min": 1, "max": 31}),
+        StructField("pan", StringType(), True, {"pattern": PAN_FORMAT}),
+        StructField("aadhaar", StringType(), True, {"pattern": AADHAAR_FORMAT}),
+    ]
+)
+
 
 def forms(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     rows = read_table(spark, root, "person_forms")
@@ -28,8 +43,8 @@ def forms(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
 
 def form_typed_fields(spark: SparkSession, root: str) -> DataFrame:
     """The typed age and birth day as numbers, NULL where the entry is none, and the form id as text."""
-    typed = forms(spark, root).select("form_id", "age", "birth_day")
-    return cast_columns(typed, {"form_id": "string", "age": "int", "birth_day": "int"}, strict=False)
+    numbers = [whole_number(c).try_cast("int").alias(c) for c in ("age", "birth_day")]
+    return cast_columns(forms(spark, root).select("form_id", *numbers), {"form_id": "string"})
 
 
 def form_age_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -76,6 +91,13 @@ def form_validation_routing(spark: SparkSession, root: str) -> DataFrame:
     return back.unionByName(spark.read.parquet(f"{out}/rejected"))
 
 
+def form_field_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Each field of a form that is missing, of the wrong type, or breaks a rule of the declared schema."""
+    rows = forms(spark, root)
+    record = F.parse_json(F.to_json(F.struct(*FORM_SCHEMA.names)))
+    return rows.select("form_id", F.inline(schema_errors(record, FORM_SCHEMA)).alias("field", "error"))
+
+
 def register(forms: DataFrame) -> DataFrame:
     """One typed row per usable ``email``, from its latest form, and the number of its forms."""
     latest = F.max_by(F.struct("form_id", "full_name", "age", "birth_day"), F.struct("submitted_at", "form_id"))
@@ -141,3 +163,17 @@ SELECT form_id, full_name, age_value, email, visit_day, list_filter([
   CASE WHEN email IS NULL THEN 'email_missing' END,
   CASE WHEN visit_day IS NULL OR visit_day NOT IN ('Monday', 'Tuesday') THEN 'visit_day_invalid' END], lambda x: x IS NOT NULL)
   AS errors FROM a"""
+_WHOLE = "regexp_full_match({0}, '\\s*[+-]?[0-9]+(\\.0*)?\\s*')"
+_NUMBER_ERROR = (
+    f"CASE WHEN NOT {_WHOLE} AND NOT COALESCE(regexp_full_match({{0}}, '\\s*[+-]?[0-9.]+[eE][0-9]+\\s*'), false) THEN 'wrong_type' "
+    f"WHEN CAST(trim({{0}}) AS DOUBLE) NOT BETWEEN {{1}} AND {{2}} THEN 'out_of_range' END"
+)
+FORM_FIELD_ERRORS_SQL = f"""{_DEDUP}, e AS (
+  SELECT form_id, 'full_name' AS field, CASE WHEN full_name IS NULL THEN 'missing' END AS error FROM f
+  UNION ALL SELECT form_id, 'age', CASE WHEN age IS NULL THEN 'missing' ELSE {_NUMBER_ERROR.format("age", 0, 120)} END FROM f
+  UNION ALL SELECT form_id, 'birth_day', {_NUMBER_ERROR.format("birth_day", 1, 31)} FROM f
+  UNION ALL SELECT form_id, 'email', CASE WHEN email IS NULL THEN 'missing' WHEN NOT regexp_full_match(email, '{USABLE_EMAIL}') THEN 'bad_format' END FROM f
+  UNION ALL SELECT form_id, 'visit_day', CASE WHEN visit_day IS NULL THEN 'missing' WHEN visit_day NOT IN {VISIT_DAYS} THEN 'not_allowed' END FROM f
+  UNION ALL SELECT form_id, 'pan', CASE WHEN NOT regexp_full_match(pan, '{PAN_FORMAT}') THEN 'bad_format' END FROM f
+  UNION ALL SELECT form_id, 'aadhaar', CASE WHEN NOT regexp_full_match(aadhaar, '{AADHAAR_FORMAT}') THEN 'bad_format' END FROM f)
+SELECT form_id, field, error FROM e WHERE error IS NOT NULL"""
