@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import random
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -12,6 +14,7 @@ from quarry.operators import sales as S
 from quarry.plans import posts, storage
 from quarry.session import require_local, work_dir
 from quarry.sources.csv_files import write_plain_csv
+from quarry.sources.text_files import read_lines
 from quarry.streaming import jobs
 
 LINE = "customer_id long, product_category string, order_date string, sales string"
@@ -23,10 +26,28 @@ def _save(spark, name, rows, schema, parts=1):
     return root
 
 
-def test_text_lines_are_numbered(spark):
-    files = spark.createDataFrame([(1, "a\nb\n"), (2, "a\r\nb\rc"), (3, ""), (5, "x\n\ny")], "post_id long, text string")
-    got = sorted(tuple(r) for r in storage.text_lines(files, "post_id").collect())
-    assert got == [(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 2, "b"), (2, 3, "c"), (5, 1, "x"), (5, 2, ""), (5, 3, "y")]
+def _lines(text):
+    """Number, offset and text of each line; every line end counts as one character."""
+    lines, at = re.split("\r\n|\r|\n", text), 0
+    for number, line in enumerate(lines[: -1 if lines[-1] == "" else None], 1):
+        yield number, at, line
+        at += len(line) + 1
+
+
+@pytest.mark.parametrize("block_bytes", [64, 128 << 20])
+def test_lines_of_files_that_several_tasks_read(spark, tmp_path, block_bytes):
+    rng = random.Random(4)
+    texts = {f"{n}.txt": "".join(rng.choice(["a", "é", "🙂 ", "\n", "\r\n", "\r", "word\n"]) for _ in range(n)) for n in (0, 1, 5, 700, 3000)}
+    texts |= {"ends.txt": "a\n\n", "open.txt": "a\r\rb", "long.txt": "x" * 9000 + "\ny"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+        got = read_lines(spark, str(tmp_path), offsets=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = sorted((r.file.rsplit("/", 1)[1], r.line_number, r.offset, r.line) for r in got)
+    assert found == sorted((name, *line) for name, text in texts.items() for line in _lines(text))
 
 
 def test_text_files_keep_their_line_ends(spark):

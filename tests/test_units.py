@@ -18,6 +18,8 @@ from quarry.operators import mail as M
 from quarry.operators import text_mining as tm
 from quarry.operators.columns import age_band, eligibility, grade
 from quarry.operators.validation import assert_rows
+from quarry.plans import payroll
+from quarry.session import work_dir
 from quarry.sources.workbooks import read_sheet
 
 
@@ -165,6 +167,26 @@ def test_workbook_reader():
     assert read_sheet(b"not a zip", "Employees") is None
 
 
+def test_workbook_folder(spark, tmp_path):
+    cell = '<c r="{0}" t="inlineStr"><is><t>{1}</t></is></c>'
+    rows = (
+        f'<row r="2"><c r="A2"><v>1</v></c>{cell.format("B2", " Ann")}{cell.format("C2", "HR")}<c r="D2"><v>7.0005E2</v></c></row>'
+        f'<row r="3">{cell.format("A3", "x7")}<c r="D3"><v>10.005</v></c></row><row r="4">{cell.format("D4", "70,000")}</row><row r="9"><c r="A9"/></row>'
+    )
+    files = {"2020/a b.xlsx": _xlsx(rows), "c.xlsx": _xlsx(rows, "employees"), "cut.xlsx": _xlsx(rows)[:300], "empty.xlsx": b"", "none.xlsx": _xlsx(""), "notes.txt": b"x"}
+    (tmp_path / "2020").mkdir()
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    out = work_dir(spark, "books")
+    got = [tuple(r) for r in payroll.load_workbooks(spark, str(tmp_path), out).orderBy("row_number").collect()]
+    assert got == [
+        ("2020/a b.xlsx", 2, 1, " Ann", "HR", Decimal("700.05"), None), ("2020/a b.xlsx", 3, None, None, None, Decimal("10.01"), None),
+        ("2020/a b.xlsx", 4, None, None, None, None, "70,000"),
+    ]
+    problems = {r.path: r.problem for r in spark.read.parquet(f"{out}/unusable").collect()}
+    assert set(problems) == {"c.xlsx", "cut.xlsx", "empty.xlsx"} and "employees" in problems["c.xlsx"]
+
+
 def test_array_edits(spark):
     df = spark.createDataFrame([([1, 2, 1, 3],), ([],)], "q array<int>")
     out = df.select(
