@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 from quarry.operators import charts as C
 from quarry.session import work_dir
 from quarry.sources.csv_files import read_csv, write_csv
-from quarry.sources.tables import path_exists, read_table
+from quarry.sources.keyed_tables import KeyedTable
+from quarry.sources.tables import read_table, stored
 
 log = logging.getLogger(__name__)
 
@@ -52,38 +52,28 @@ def chart_list_export(spark: SparkSession, root: str) -> DataFrame:
     return export_list(spark, pages(spark, root), work_dir(spark, "chart-list"))
 
 
+SIGHTING_SCHEMA = "item_id string, page_id long, fetched_at timestamp, rank int, title string, rating double, votes long"
+FILM_SCHEMA = "item_id string, title string, rating double, votes long, first_seen timestamp, last_seen timestamp, snapshots long"
+
+
 def merge_items(spark: SparkSession, page_rows: DataFrame, table: str) -> DataFrame:
     """Merge the JSON-LD items of ``page_rows`` into the film table stored at ``table``.
 
-    The table keeps a ledger of (item, page, rank) sightings; a merge adds the new
-    sightings, drops ones already present, and rebuilds the film rows from the ledger.
-    Merging the same pages again, or in another order, therefore changes nothing.
-    Each merge writes a new ledger version and film table next to the previous ones.
+    Beside the films lie all sightings of a film on a page. A merge adds the new ones and renews the
+    films only in the buckets that have some. Merging the same pages again, or in another order,
+    therefore changes nothing. Films are written first: if the merge breaks off
+    after them, the sightings are still new the next time.
     """
     items = C.jsonld_items(page_rows.select("page_id", "html")).join(page_rows.select("page_id", "fetched_at"), "page_id")
-    sightings = items.select(C.item_id("url").alias("item_id"), "page_id", "fetched_at", "rank", "title", "rating", "votes").where(
-        F.col("item_id").isNotNull()
-    )
-    current = _latest_version(spark, table)
-    if current is not None:
-        sightings = spark.read.parquet(f"{table}/ledger/{current}").unionByName(sightings)
-    ledger = sightings.dropDuplicates(["item_id", "page_id", "rank"])
-    version = uuid.uuid4().hex
-    ledger.write.mode("overwrite").parquet(f"{table}/ledger/{version}")
-    films = C.latest_items(spark.read.parquet(f"{table}/ledger/{version}"))
-    films.write.mode("overwrite").parquet(f"{table}/films/{version}")
-    _set_version(spark, table, version)
-    return spark.read.parquet(f"{table}/films/{version}")
-
-
-def _latest_version(spark: SparkSession, table: str) -> str | None:
-    """The current version of a table, or None for a new one."""
-    path = f"{table}/_version"
-    return spark.read.text(path).first()[0] if path_exists(spark, path) else None
-
-
-def _set_version(spark: SparkSession, table: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table}/_version")
+    seen = items.select(C.item_id("url").alias("item_id"), "page_id", "fetched_at", "rank", "title", "rating", "votes")
+    found = stored(seen.where(F.col("item_id").isNotNull()).dropDuplicates(["item_id", "page_id", "rank"]), "sightings")
+    sightings = KeyedTable(spark, f"{table}/sightings", SIGHTING_SCHEMA, ["item_id"])
+    films = KeyedTable(spark, f"{table}/films", FILM_SCHEMA, ["item_id"])
+    new = stored(found.join(sightings.read(sightings.touched(found)), ["item_id", "page_id", "rank"], "left_anti").select(found.columns), "new-sightings")
+    if touched := sightings.touched(new):
+        films.replace(C.latest_items(sightings.read(touched).unionByName(new)), touched)
+        sightings.append(new)
+    return films.read()
 
 
 def chart_items_upsert(spark: SparkSession, root: str) -> DataFrame:

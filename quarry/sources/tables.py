@@ -7,12 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.session import work_dir
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, in any file system that Spark reads. Other errors are raised."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``root``.
 
