@@ -21,11 +21,6 @@ SALES_COLUMNS = [
 ]
 
 
-def with_amount(df: DataFrame, source: str = "sales", name: str = "amount") -> DataFrame:
-    """Add the cleaned decimal amount of a money text column."""
-    return df.withColumn(name, clean_money(source))
-
-
 def sales_by(df: DataFrame, by: str | Sequence[str], name: str = "total_sales") -> DataFrame:
     """Total cleaned sales amount per group; NULL when every amount is unusable."""
     keys = [by] if isinstance(by, str) else list(by)

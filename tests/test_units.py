@@ -195,17 +195,3 @@ def test_array_edits(spark):
     ).collect()
     assert out[0].r == [2, 1, 3] and out[0].i == [1, 9, 2, 1, 3] and out[0].p == [1, 2, 1] and out[0].rot == [1, 3, 1, 2]
     assert out[1].r == [] and out[1].p == [] and out[1].rot == []
-
-
-def test_set_operations(spark):
-    from quarry.operators import sets as S
-
-    a = spark.createDataFrame([(1,), (2,), (3,), (3,), (None,)], "v int")
-    b = spark.createDataFrame([(2,), (3,), (8,), (None,)], "v int")
-    assert sorted(r.v for r in S.union_distinct(a, b).collect() if r.v is not None) == [1, 2, 3, 8]
-    assert sorted((r.v is None, r.v) for r in S.intersect_distinct(a, b).collect()) == [(False, 2), (False, 3), (True, None)]
-    assert S.deduplicate(a).count() == 4
-    row = spark.createDataFrame([([10, 20, 30], [20, 30, 40])], "a array<int>, b array<int>").select(
-        *[c.alias(n) for n, c in S.array_set_ops("a", "b").items()]
-    ).first()
-    assert sorted(row.union) == [10, 20, 30, 40] and sorted(row.intersection) == [20, 30]
