@@ -1,13 +1,16 @@
-"""Benchmark passages in documents, found by Aho-Corasick automatons.
+"""Benchmark passages in documents, found by an Aho-Corasick automaton.
 
 Benchmark questions and answers are normalised to lower-case words and cut into windows of 13
-words. An automaton holds all windows of a part of the benchmark, so each document is read once for
-each part, and a benchmark of common size is one part. Hits of all parts are united. Matches are mapped back to positions in the original text.
+words. Every window holds one whole block of 7 words, counted from the start of its item, so the
+automaton needs the blocks only: about one state for each word and letter of its number. Where a document
+has a block, the words beside it are compared with those around the block in the benchmark. Texts are
+scanned once, and matches are mapped back to positions in the original text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
 import ahocorasick
 import pyarrow as pa
@@ -21,10 +24,13 @@ from quarry.sources.tables import read_table
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many lies in a benchmark window.
 WORDS_PER_HIT = 20
-#: A part of the benchmark, with one automaton, is full from so many words on.
-PART_WORDS = 150_000
+#: A part of the benchmark, with one automaton, is full from so many words on. Larger benchmarks take several.
+PART_WORDS = 1_000_000
 #: Bytes of text that are held to be scanned for one part after the other.
-_HELD_BYTES = 1 << 25
+_HELD_BYTES = 1 << 26
+#: A word's number has so many digits to this base, each one a letter for the automaton.
+_DIGITS, _BASE = 3, 128
+_UNKNOWN = " " * _DIGITS
 
 #: ASCII characters other than digits and letters separate words.
 _SPACED = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
@@ -37,19 +43,67 @@ def _words(raw: bytes) -> list[bytes]:
     return raw.translate(_SPACED).lower().split()
 
 
-def _automaton(items: list[tuple[str, bytes]], window_words: int) -> ahocorasick.Automaton:
-    """All windows of all items, each with its number of words and the items that hold it."""
-    windows: dict[str, tuple[int, set[str]]] = {}
-    for item, raw in items:
-        words = _words(raw)
-        for i in range(max(1, len(words) - window_words + 1) if words else 0):
-            window = words[i : i + window_words]
-            windows.setdefault(f" {b' '.join(window).decode()} ", (len(window), set()))[1].add(item)
-    automaton = ahocorasick.Automaton()
-    for window, found in windows.items():
-        automaton.add_word(window, found)
-    automaton.make_automaton()
-    return automaton
+def _letters(number: int) -> str:
+    """A word's number as letters. The last digit has letters of its own, so that words only match as a whole."""
+    return "".join(chr(0x100 + number // _BASE**i % _BASE + (0 if i else _BASE)) for i in reversed(range(_DIGITS)))
+
+
+class _Windows:
+    """All windows of a part of the benchmark: an automaton of blocks, each with the words around it and the items that hold them."""
+
+    def __init__(self, items: list[tuple[str, bytes]], window_words: int):
+        self.window, self.block = window_words, (window_words + 1) // 2
+        self.letters: dict[bytes, str] = {}
+        places: dict[str, dict[tuple[str, str] | None, set[str]]] = {}
+        around = (window_words - self.block) * _DIGITS
+        for item, raw in items:
+            text = "".join([self.letters.get(w) or self.letters.setdefault(w, _letters(len(self.letters))) for w in _words(raw)])
+            if 0 < len(text) < window_words * _DIGITS:
+                places.setdefault(text, {}).setdefault(None, set()).add(item)
+                continue
+            for at in range(0, len(text) - self.block * _DIGITS + 1, self.block * _DIGITS):
+                end = at + self.block * _DIGITS
+                beside = (text[max(0, at - around) : at], text[end : end + around])
+                places.setdefault(text[at:end], {}).setdefault(beside, set()).add(item)
+        self.automaton = ahocorasick.Automaton()
+        for block, found in places.items():
+            self.automaton.add_word(block, (len(block), found))
+        self.automaton.make_automaton()
+
+    def hits(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """The stretches of words that windows cover, and the items that hold these windows."""
+        hit: list[tuple[int, int]] = []
+        items: set[str] = set()
+        if not len(self.automaton):
+            return hit, items
+        text = "".join([self.letters.get(word, _UNKNOWN) for word in words])
+        for last, (size, found) in self.automaton.iter(text):
+            end = last + 1
+            start = end - size
+            for beside, holders in found.items():
+                first, stop = start, end
+                if beside:
+                    before, after = beside
+                    while first > 0 and before and text[first - _DIGITS : first] == before[-_DIGITS:]:
+                        first, before = first - _DIGITS, before[:-_DIGITS]
+                    while after and text.startswith(after[:_DIGITS], stop):
+                        stop, after = stop + _DIGITS, after[_DIGITS:]
+                    if stop - first < self.window * _DIGITS:
+                        continue
+                hit.append((first // _DIGITS, stop // _DIGITS))
+                items |= holders
+        return hit, items
+
+
+_built: dict[str, _Windows] = {}
+
+
+def _windows(name: str, items: list[tuple[str, bytes]], window_words: int) -> _Windows:
+    """The windows of a part, built once in each Python process; the last one is kept for the process's next tasks."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = _Windows(items, window_words)
+    return _built[name]
 
 
 def _parts(items: Iterable[tuple[str, bytes]], window_words: int) -> Iterator[list[tuple[str, bytes]]]:
@@ -76,23 +130,7 @@ def _add(hit: list[list[int]], first: int, last: int) -> None:
     hit.append([first, last])
 
 
-def _hits(automaton: ahocorasick.Automaton, raw: bytes) -> tuple[list[list[int]], set[str]]:
-    """The stretches of words that windows cover, and the items that hold these windows."""
-    words = _words(raw)
-    hit: list[list[int]] = []
-    items: set[str] = set()
-    if words and len(automaton):
-        text = f" {b' '.join(words).decode()} "
-        at = last = 0
-        for end, (size, holders) in automaton.iter(text):
-            last += text.count(" ", at, end)
-            at = end
-            items |= holders
-            _add(hit, last - size, last)
-    return hit, items
-
-
-def _result(raw: bytes, found: list[tuple[list[list[int]], set[str]]]) -> dict:
+def _result(raw: bytes, words: list[bytes], found: list[tuple[list[tuple[int, int]], set[str]]]) -> dict:
     """What a text shares with the benchmark, from the hits of each part."""
     hit: list[list[int]] = []
     for first, last in sorted((h for hits, _ in found for h in hits), key=lambda h: h[1]):
@@ -102,7 +140,7 @@ def _result(raw: bytes, found: list[tuple[list[list[int]], set[str]]]) -> dict:
         places = [m.span() for m in _WORD.finditer(raw.decode())]
         spans = [{"start": places[a][0], "end": places[b - 1][1]} for a, b in hit]
     items = set().union(*(items for _, items in found))
-    return {"n_words": len(_words(raw)), "n_hit": sum(b - a for a, b in hit), "items": sorted(items - {None}), "spans": spans}
+    return {"n_words": len(words), "n_hit": sum(b - a for a, b in hit), "items": sorted(items - {None}), "spans": spans}
 
 
 def _held(batches: Iterator[pa.Array]) -> Iterator[list[bytes]]:
@@ -129,24 +167,19 @@ def benchmark_hits(text: Column, benchmark: DataFrame, id_col: str = "item_id",
     """
     rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).toLocalIterator(prefetchPartitions=True)
     context = benchmark.sparkSession.sparkContext
-    parts = [context.broadcast(part) for part in _parts(((item, bytes(raw or b"")) for item, raw in rows), window_words)]
+    parts = [(uuid4().hex, context.broadcast(part)) for part in _parts(((item, bytes(raw or b"")) for item, raw in rows), window_words)]
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        only = _automaton(parts[0].value if parts else [], window_words) if len(parts) < 2 else None
         kind = pa.struct(
             {"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.string()), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))}
         )
-        for texts in map(utf8_texts, batches) if only is not None else _held(batches):
-            if only is not None:
-                yield pa.array([_result(raw, [_hits(only, raw)]) for raw in texts], kind)
-                continue
-            found: list[list[tuple[list[list[int]], set[str]]]] = [[] for _ in texts]
-            for part in parts:
-                automaton = _automaton(part.value, window_words)
+        for texts in map(utf8_texts, batches) if len(parts) < 2 else _held(batches):
+            found: list[list[tuple[list[tuple[int, int]], set[str]]]] = [[] for _ in texts]
+            for name, part in parts:
+                windows = _windows(name, part.value, window_words)
                 for raw, hits in zip(texts, found):
-                    hits.append(_hits(automaton, raw))
-                del automaton
-            yield pa.array(map(_result, texts, found), kind)
+                    hits.append(windows.hits(_words(raw)))
+            yield pa.array([_result(raw, _words(raw), hits) for raw, hits in zip(texts, found)], kind)
 
     return F.arrow_udf(scan, _RESULT)(text)
 

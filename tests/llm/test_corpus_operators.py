@@ -108,6 +108,30 @@ def test_benchmark_hits(spark):
     assert rows[0][1][hits[0].h.spans[0].start : hits[0].h.spans[0].end] == item.upper()
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 13])
+def test_benchmark_windows_match_brute_force(spark, window):
+    rng = random.Random(window)
+    words = lambda n: [rng.choice(["a", "b", "c", "é"][: rng.choice([2, 4])]) for _ in range(n)]
+    items = {str(i): words(rng.randrange(40)) for i in range(12)}
+    texts = [words(rng.randrange(60)) + rng.choice([*items.values()])[3:30] + words(5) + ["new"] * rng.randrange(3) for _ in range(80)]
+    benchmark = spark.createDataFrame([(i, ", ".join(w)) for i, w in items.items()] + [(None, "new new")], "item_id string, text string")
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "i int, text string")
+    for row in docs.select("i", contamination.benchmark_hits(F.col("text"), benchmark, window_words=window).alias("h")).collect():
+        text, hit, found = texts[row.i], set(), set()
+        for item, own in [*items.items(), (None, ["new", "new"])]:
+            size = min(window, len(own))
+            grams = {tuple(own[k : k + size]) for k in range(len(own) - size + 1)} if own else set()
+            at = [k for k in range(len(text) - size + 1) if tuple(text[k : k + size]) in grams]
+            hit |= {k + j for k in at for j in range(size)}
+            found |= {item} if at and item else set()
+        assert (row.h.n_words, row.h.n_hit, row.h["items"]) == (len(text), len(hit), sorted(found))
+
+
+def test_empty_benchmark(spark):
+    nothing = spark.createDataFrame([], "item_id string, text string")
+    assert spark.range(2).select(contamination.benchmark_hits(F.lit("some words"), nothing).alias("h")).select("h.n_hit", "h.n_words").collect() == [(0, 2), (0, 2)]
+
+
 def test_benchmark_of_many_parts(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
     benchmark = spark.createDataFrame([(1, "red stone river " * 600_000), (2, item), (3, "river one")], "item_id long, text string")
