@@ -3,16 +3,18 @@
 Patterns find well-formed e-mail addresses, IP addresses, card and phone numbers. The same data
 often returns in another form, such as a phone number without its country code. So every mention,
 a run with an at sign or enough digits, becomes a node of a conditional random field. Its label
-depends on its shape, on the mention before it, and, over skip links, on a mention with the same
-digits or letters. Loopy message passing makes the labels of such mentions agree.
+depends on its shape, the word before it, the mention before it, and, over skip links, on a mention with
+the same digits or letters. Loopy message passing makes the labels of such mentions agree.
 
 The field is trained on the whole collection, with the patterns' finds as labels: Spark counts
-shapes and neighbouring labels, and the weights are fitted to those counts.
+shapes and pairs of labels, and all weights are fitted to those counts. What is like a find but isn't one
+itself is left out there, as its label is what the field is asked for.
 """
 
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,12 @@ LABELS = ("none", *KINDS)
 #: A mention gets a label if its probability is at least this.
 MIN_PROBABILITY = 0.8
 MESSAGE_ROUNDS = 10
-#: Pairs of equal labels, for each label, that are assumed for repeated mentions before any is seen.
-AGREEMENT = 5000
+#: Pairs of each two labels that are assumed before any is seen.
+_PRIOR_PAIRS = 0.1
+#: Words before a mention share so many features, by their hashes.
+_CUES = 32
+#: Digits of the longest data. Longer runs are several mentions.
+_MOST_DIGITS = 19
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -72,9 +78,11 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _shape(mention: str) -> tuple[int, ...]:
-    """What the field sees of a mention: counts and marks, each one of a few values."""
+def _features(text: str, start: int, end: int) -> tuple[int, ...]:
+    """What the field sees of a mention: counts and marks, each one of a few values, and the word before it."""
+    mention = text[start:end]
     digits = _digits(mention)
+    before = re.findall(r"[^\W\d_]+", text[max(0, start - 40) : start])
     return (
         next(i for i, (a, b) in enumerate(_DIGIT_RANGES) if a <= len(digits) <= b),
         int("@" in mention),
@@ -83,15 +91,19 @@ def _shape(mention: str) -> tuple[int, ...]:
         int("(" in mention),
         int(" " in mention or "-" in mention),
         int(12 <= len(digits) <= 19 and passes_luhn(digits)),
+        crc32(before[-1].lower().encode()) % _CUES if before else 0,
     )
 
 
 def _mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Mentions as (start, end, label number); a mention has the label of a pattern's find that overlaps it."""
-    out = []
+    found = []
     for m in _MENTION.finditer(text):
-        out.append((m.start(), m.end(), next((kind + 1 for a, kind, b in spans if a < m.end() and b > m.start()), 0)))
-    return out
+        if "@" in m[0] or len(_digits(m[0])) <= _MOST_DIGITS:
+            found.append(m.span())
+        else:
+            found += [(m.start() + n.start(), m.start() + n.end()) for n in re.finditer(r"\S+", m[0]) if len(_digits(n[0])) >= 7]
+    return [(start, end, next((kind + 1 for a, kind, b in spans if a < end and b > start), 0)) for start, end in found]
 
 
 def _likeness(mention: str) -> str:
@@ -120,16 +132,20 @@ def observations(text: Column) -> Column:
         rows = []
         for text in texts.to_pylist():
             mentions = _mentions(text, pattern_spans(text)) if text else []
-            seen = [[0, label, *_shape(text[a:b])] for a, b, label in mentions]
-            rows.append(seen + [[1 + sort, mentions[i][2], mentions[j][2]] for i, j, sort in _links(text, mentions)])
+            pairs = _links(text, mentions)
+            open_ones = {j for i, j, sort in pairs if sort and mentions[i][2] and not mentions[j][2]}
+            seen = [[0, label, *_features(text, a, b)] for i, (a, b, label) in enumerate(mentions) if i not in open_ones]
+            rows.append(seen + [[1 + sort, mentions[i][2], mentions[j][2]] for i, j, sort in pairs if not {i, j} & open_ones])
         return pa.array(rows, pa.list_(pa.list_(pa.int32())))
 
     return F.arrow_udf(found, "array<array<int>>")(text)
 
 
+_FEATURE_SIZES = (len(_DIGIT_RANGES), 2, 5, 2, 2, 2, 2, _CUES)
+
+
 def _one_hot(shapes: np.ndarray) -> np.ndarray:
-    sizes = (len(_DIGIT_RANGES), 2, 5, 2, 2, 2, 2)
-    return np.concatenate([np.eye(n)[shapes[:, i]] for i, n in enumerate(sizes)], axis=1)
+    return np.concatenate([np.eye(n)[shapes[:, i]] for i, n in enumerate(_FEATURE_SIZES)], axis=1)
 
 
 def train(texts: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
@@ -139,16 +155,16 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndar
     the collection. The shape weights maximise the likelihood of the labels by gradient steps.
     """
     counts = texts.select(F.explode(observations(F.col(text_col))).alias("seen")).groupBy("seen").count().collect()
-    pairs = np.stack([np.ones((len(LABELS), len(LABELS))), 1 + AGREEMENT * np.eye(len(LABELS))])
+    pairs = np.full((2, len(LABELS), len(LABELS)), _PRIOR_PAIRS)
     for seen, n in counts:
-        if seen[0] == 1 or seen[0] == 2 and seen[1] and seen[2]:
+        if seen[0]:
             pairs[seen[0] - 1, seen[1], seen[2]] += n
     pairs = pairs + pairs.transpose(0, 2, 1)
     shares = pairs.sum(axis=2, keepdims=True) / pairs.sum(axis=(1, 2), keepdims=True)
     links = np.log(pairs / pairs.sum(axis=(1, 2), keepdims=True) / (shares * shares.transpose(0, 2, 1)))
     seen = [(row[0], row[1]) for row in counts if not row[0][0]]
     if not seen:
-        return np.zeros((len(_DIGIT_RANGES) + 15, len(LABELS))), links
+        return np.zeros((sum(_FEATURE_SIZES), len(LABELS))), links
     x, y, n = _one_hot(np.array([s[2:] for s, _ in seen])), np.eye(len(LABELS))[[s[1] for s, _ in seen]], np.array([float(n) for _, n in seen])
     weights, step = np.zeros((x.shape[1], len(LABELS))), 1.0
     for _ in range(2000):
@@ -186,7 +202,7 @@ def _added(text: str, spans: list[tuple[int, int, int]], model: tuple[np.ndarray
     mentions = _mentions(text, spans)
     if all(label for _, _, label in mentions):
         return []
-    nodes = _one_hot(np.array([_shape(text[a:b]) for a, b, _ in mentions])) @ model[0]
+    nodes = _one_hot(np.array([_features(text, a, b) for a, b, _ in mentions])) @ model[0]
     for i, (_, _, label) in enumerate(mentions):
         if label:
             nodes[i] = np.where(np.arange(len(LABELS)) == label, 0, -30)

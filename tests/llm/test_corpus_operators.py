@@ -207,6 +207,49 @@ def test_personal_data(spark):
     assert sum(s.pattern for s in found[0].f) == 4 and found[1].f == found[2].f == []
 
 
+def test_repeated_mentions_are_labelled_over_skip_links(spark, monkeypatch):
+    """A number without its country code is a phone number only where the text has it in full elsewhere. All numbers are made up."""
+    rng, word = random.Random(2), lambda: _prose(rng.randrange(999), 12)
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    rows = [f"{word()} +1 {n} {word()} +1 {n} {word()} {rng.randrange(10**9, 10**10)}" for n in (number() for _ in range(400))]
+    rows += [f"{word()} {n} {word()} {n}" for n in (rng.randrange(10**9, 10**10) for _ in range(200))]
+    model = personal_data.train(spark.createDataFrame([(r,) for r in rows], "text string"))
+    full, short = "Call +1 (555) 010-2233 today", "555 010 2233"
+    tests = [f"{full} or, near the river, {short} later", f"Nothing but {short} here", f"{full} or 555 010 2244"]
+
+    def added(text):
+        return [text[a:b] for a, k, b in personal_data._added(text, personal_data.pattern_spans(text), model) if personal_data.KINDS[k] == "phone"]
+
+    assert list(map(added, tests)) == [[short], [], []]
+    links = personal_data._links
+    monkeypatch.setattr(personal_data, "_links", lambda text, mentions: [link for link in links(text, mentions) if not link[2]])
+    assert added(tests[0]) == []
+
+
+@pytest.mark.parametrize("links, tolerance", [([(0, 1, 0), (1, 2, 1), (1, 3, 0)], 1e-3), ([(0, 1, 0), (1, 2, 0), (2, 3, 0), (0, 3, 1)], 0.05)])
+def test_message_passing_matches_enumeration(links, tolerance):
+    """Exact without loops, but for rounds that have not settled, and close with one."""
+    rng = np.random.default_rng(4)
+    nodes, weights = rng.normal(size=(4, 3)), rng.normal(size=(2, 3, 3)) * 0.7
+    want = np.zeros((4, 3))
+    for labels in np.ndindex(3, 3, 3, 3):
+        weight = math.exp(sum(nodes[i, k] for i, k in enumerate(labels)) + sum(weights[s, labels[i], labels[j]] for i, j, s in links))
+        want[range(4), labels] += weight
+    got = personal_data.label_probabilities(nodes, links, weights)
+    assert np.abs(got - want / want.sum(axis=1, keepdims=True)).max() < tolerance
+
+
+def test_personal_data_of_odd_texts(spark):
+    nothing = spark.createDataFrame([], "text string")
+    assert nothing.select(personal_data.personal_data(F.col("text"), personal_data.train(nothing))).count() == 0
+    # Made-up card numbers. After a very long text, two stand side by side, which no pattern allows.
+    text = "4845168114407329 or " + "x " * 200_000 + "7536784127813050 4845168114407329"
+    docs = spark.createDataFrame([(text,)], "text string")
+    found = docs.select(personal_data.personal_data(F.col("text"), personal_data.train(docs)).alias("f")).first().f
+    assert [(s.kind, s.start, s.end) for s in found if s.pattern] == [("card", 0, 16)]
+    assert all(s.end - s.start == 16 for s in found)
+
+
 def test_licence_notices(spark):
     rows = [("Some text.\nReleased under the\nMIT License!",), ("Licensed under CC BY-NC 4.0.",), ("a license to speak",), (None,), ("",)]
     got = spark.createDataFrame(rows, "text string").select(licence_notices.licence_notices(F.col("text")).alias("n")).collect()
