@@ -21,6 +21,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from quarry.sources.tables import stored
 
@@ -106,7 +107,8 @@ def _running_counts(counts: DataFrame, value: str, keys: list[str], descending:
 
 
 def _histogram(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
-    counts = df.groupBy(*keys, value, "__piece").agg(F.count("*").alias("__rows"), F.sum(value).alias("__sum"))
+    total = F.sum(value) if isinstance(df.schema[value].dataType, NumericType) else F.first(F.lit(None).cast("long"))
+    counts = df.groupBy(*keys, value, "__piece").agg(F.count("*").alias("__rows"), total.alias("__sum"))
     return stored(counts, "histogram")
 
 
@@ -126,7 +128,7 @@ def order_positions(
     ``row_num`` 1..n in (value, tiebreak) order, when ``tiebreak`` is given, NULL ones last;
     ``rank`` 1 + rows strictly ahead; ``dense_rank`` 1 + distinct values ahead (NULL is
     one value); ``through_rows`` rows ahead or tied; ``through_sum`` sum of non-NULL
-    values ahead or tied (NULL for NULL values); ``n_rows`` the group size.
+    values ahead or tied (NULL for NULL values, and for dates and times); ``n_rows`` the group size.
     NULL keys form one group. The value and the tie-breaker are numbers, dates or times.
     """
     keys = list(partition_by)

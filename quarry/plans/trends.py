@@ -10,7 +10,10 @@ from quarry.operators import baskets as B
 from quarry.operators.aggregates import MONEY_TOTAL
 from quarry.plans.storage import clean_sales
 from quarry.session import work_dir
-from quarry.sources.tables import read_table
+from quarry.operators.validation import route
+from quarry.operators.windows import order_positions
+from quarry.plans import storage
+from quarry.sources.tables import read_table, stored
 
 
 def sales_by_city_year_month(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +41,26 @@ def product_pair_orders(spark: SparkSession, root: str) -> DataFrame:
     return B.pair_lift(spark.read.parquet(path))
 
 
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's latest order, number of orders and total sales, and scores from 1 to 5 for all three.
+
+    A score tells how many fifths of the customers have a smaller value, so equal values score the same.
+    """
+    lines, _ = route(storage.stored_sales(spark, root))
+    known = lines.where(F.col("customer_id").isNotNull() & F.col("order_day").isNotNull())
+    customers = stored(
+        known.groupBy("customer_id").agg(
+            F.max("order_day").alias("last_order"), F.count_distinct("order_id").alias("orders"), F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("total_sales")
+        ),
+        "customers",
+    )
+    scored = customers
+    for value, name in (("last_order", "recency_score"), ("orders", "frequency_score"), ("total_sales", "monetary_score")):
+        placed = order_positions(scored, value, descending=False, prefix="_")
+        scored = placed.select(*scored.columns, (1 + F.floor(5 * (F.col("_rank") - 1) / F.col("_n_rows"))).cast("int").alias(name))
+    return scored.withColumn("total_sales", F.col("total_sales").cast("decimal(38,2)"))
+
+
 SALES_BY_CITY_YEAR_MONTH_SQL = """
 WITH t AS (
   SELECT nullif(city, '') AS city, translate(nullif(price_each, ''), '$,', '') AS price,
@@ -68,3 +91,14 @@ p AS (SELECT a.product AS product_a, b.product AS product_b, COUNT(*) AS n
 SELECT product_a, product_b, p.n AS orders_together, ca.n AS orders_a, cb.n AS orders_b,
        p.n::DOUBLE * (SELECT COUNT(DISTINCT order_id) FROM l) / (ca.n::DOUBLE * cb.n) AS lift
 FROM p JOIN c ca ON ca.product = product_a JOIN c cb ON cb.product = product_b"""
+CUSTOMER_RFM_SCORES_SQL = r"""
+WITH c AS (SELECT *, replace(replace(price_each, '$', ''), ',', '') AS p, replace(replace(sales, '$', ''), ',', '') AS s FROM shop_orders),
+good AS (SELECT customer_id, order_id, TRY_CAST(order_date AS DATE) AS d, CASE WHEN s <> '' THEN CAST(s AS DECIMAL(18, 2)) END AS s FROM c
+  WHERE (COALESCE(price_each, '') = '' OR regexp_full_match(p, '-?[0-9]+(\.[0-9]+)?')) AND (COALESCE(sales, '') = '' OR regexp_full_match(s, '-?[0-9]+(\.[0-9]+)?'))
+    AND regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(order_date AS DATE) IS NOT NULL AND customer_id IS NOT NULL),
+k AS (SELECT customer_id, MAX(d) AS last_order, COUNT(DISTINCT order_id) AS orders, COALESCE(SUM(s), 0) AS total_sales FROM good GROUP BY customer_id)
+SELECT customer_id, last_order, orders, total_sales,
+  CAST(1 + 5 * (RANK() OVER (ORDER BY last_order) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (RANK() OVER (ORDER BY orders) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (RANK() OVER (ORDER BY total_sales) - 1) // COUNT(*) OVER () AS INTEGER) AS monetary_score
+FROM k"""

@@ -18,10 +18,7 @@ TABLES = ("sales", "staff", "payroll", "people", "films", "quotes")
 
 def _sources(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """The rows of each table, and those that are kept aside."""
-    raw = read_table(spark, root, "shop_orders").select(*storage.SALES_SCHEMA.fieldNames())
-    # Empty texts are NULL, as in the shop's CSV files.
-    texts = {c: F.nullif(c, F.lit("")) for c, kind in raw.dtypes if kind == "string"}
-    sales, rejected_sales = route(storage.clean_sales(raw.withColumns(texts)))
+    sales, rejected_sales = route(storage.stored_sales(spark, root))
     staff, outcomes = storage.append_staff(spark, read_table(spark, root, "staff"), read_table(spark, root, "staff_inserts"), f"{out}/keyed-staff")
     return {
         "sales": sales,

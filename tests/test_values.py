@@ -7,11 +7,12 @@ import json
 import math
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+import regex
 
-from quarry.plans import charts, mail, orders, sales, storage
+from quarry.plans import charts, mail, orders, posts, sales, storage
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 from quarry.streaming import jobs
@@ -65,11 +66,26 @@ def test_product_texts(spark, folder):
 
 
 def test_appended_posts(spark, folder):
-    posts = {r.post_id: r.body for r in _rows(spark, folder, "text_posts")}
-    want = [(re.sub("[\r\n]", " ", b),) for b in posts.values() if b is not None]
+    bodies = {r.post_id: r.body for r in _rows(spark, folder, "text_posts")}
+    want = [(re.sub("[\r\n]", " ", b),) for b in bodies.values() if b is not None]
     assert same_rows(storage.post_text_append(spark, folder).collect(), want)
 
 
+def test_author_keywords(spark, folder):
+    uses = defaultdict(Counter)
+    for r in {r.post_id: r for r in _rows(spark, folder, "text_posts")}.values():
+        runs = regex.findall(r"[\p{L}\p{M}\p{Nd}]+", r.body or "")
+        words = [w.lower() for w in runs if not regex.search(r"\p{Nd}", w)]
+        if words:
+            uses[r.author].update(words)
+    users = Counter(w for words in uses.values() for w in words)
+    want = []
+    for author, words in uses.items():
+        scored = sorted((-n * math.log(len(uses) / users[w]), w.encode(), n) for w, n in words.items() if users[w] < len(uses))
+        want += [(author, i, w.decode(), n, -s) for i, (s, w, n) in enumerate(scored[:5], 1)]
+    assert same_rows(posts.author_keywords(spark, folder).collect(), want)
+
+
 def test_senders(spark, folder):
     found = defaultdict(set)
     for r in _rows(spark, folder, "mail_messages"):
