@@ -53,9 +53,9 @@ def test_only_needed_columns_are_read(spark, small):
     assert "ReadSchema: struct<sales:string,city:string>" in plan or "struct<sales:string,city:string>" in plan
 
 
-@pytest.mark.parametrize("job", [staff.salary_rank, staff.salary_row_number, staff.salary_running_total])
-def test_row_windows_are_partitioned(spark, small, job):
-    df = job(spark, small)
-    windows = [line for line in _plan(df).splitlines() if "Window [" in line]
-    row_windows = [w for w in windows if "__sub" in w]
-    assert row_windows and all("__code" in w for w in row_windows)
+@pytest.mark.parametrize("job, row_windows", [(staff.salary_rank, 0), (staff.salary_running_total, 0), (staff.salary_row_number, 1)])
+def test_row_windows_are_partitioned(spark, small, job, row_windows):
+    """Rows are only numbered among those of their salary. Other windows run over the histogram of salaries."""
+    windows = [line for line in _plan(job(spark, small)).splitlines() if "Window [" in line]
+    over_rows = [w for w in windows if "employee_id" in w]
+    assert windows and len(over_rows) == row_windows and all("], [salary#" in w for w in over_rows)
