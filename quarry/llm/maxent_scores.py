@@ -1,12 +1,14 @@
 """Log probabilities of texts under a hashed maximum-entropy language model.
 
-Words fall into classes: the most frequent words have one each, the others share classes by their
-last letters. The probability of a word is that of its class in context, a softmax over hashed
-features, times that of the word in its class, which follows the word's count. The features are the
-word before, the word before that one (a skip), and both together.
-
-The weights are trained by distributed gradient steps: every partition improves the shared weights
-on its own texts, and the results are averaged by the number of words they saw.
+Words are the leaves of a tree of classes. A node has slots of its own for the most frequent words
+that reach it, and passes all others on to classes by their hashes. The probability of a word is the
+product of softmaxes on its way: which class, then which class or word inside that class, and so on.
+Each of them weighs hashed features of the context: the word before, the word before that one (a
+skip), and both together. Words too rare for a slot share a leaf, in proportion to their counts.
+
+The depth of the tree and the number of weights follow the vocabulary of the training texts. The
+weights are trained by distributed gradient steps: every partition improves the shared weights on
+its own texts, and the results are averaged by the number of words they saw.
 """
 
 from __future__ import annotations
@@ -14,8 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
-from math import ceil, log10
+from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,15 @@ from pyspark.sql import functions as F
 from quarry.llm.words import utf8_texts
 from quarry.sources.tables import read_table, stored
 
-#: Classes of single words, the first for the end of a text, and classes shared by the other words.
-SINGLE_CLASSES = 32
-SHARED_CLASSES = 32
-CLASSES = SINGLE_CLASSES + SHARED_CLASSES
-#: Rows of weights; the features of a context are hashed to them.
-FEATURE_ROWS = 1 << 13
+#: Slots of a node: the first half for single words, the others for classes.
+SLOTS = 32
+CLASSES = SLOTS // 2
+#: The tree gets deeper until about so many distinct words share a leaf, or it has this many levels.
+WORDS_PER_LEAF = 64
+MAX_LEVELS = 5
+#: One row of weights for so many distinct words, up to a number that keeps the weights at 16 MB.
+WORDS_PER_ROW = 4
+MAX_ROWS = 1 << 17
 #: Words that make up at least one in so many are frequent, so there are never more than that. Their
 #: counts are sent to the executors. The counts of all others are joined.
 WORDS_PER_FREQUENT = 1_000_000
@@ -42,21 +46,85 @@ LEARNING_RATE = 0.15
 END = b""
 _BLOCK = 2048
 _TEXTS_AT_ONCE = 128
-_ADDED_AT_ONCE = 16
+_ROWS_SENT = 512
+_UNUSED = -60.0
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    """The same hashes as Spark's ``xxhash64``, unsigned."""
+    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), dtype=np.uint64, count=len(words))
+
+
+def _first_node(level: int) -> int:
+    return (CLASSES**level - 1) // (CLASSES - 1)
 
 
-def word_classes(words: list[bytes], hashes: np.ndarray, singles: np.ndarray) -> np.ndarray:
-    """The class of each word; ``singles`` has the hashes of the words with a class of their own, in its order."""
-    letters = np.frombuffer(b"\n\n" + b"\n".join(words) + b"\n", dtype=np.uint8).astype(np.uint32)
-    ends = np.flatnonzero(letters == 10)[2:]
-    shared = ((letters[ends - 2] << 8 | letters[ends - 1]) * np.uint32(0x9E3779B1)) >> np.uint32(16)
-    order = np.argsort(singles)
-    at = order[np.minimum(np.searchsorted(singles, hashes, sorter=order), len(singles) - 1)]
-    return np.where(singles[at] == hashes, at, SINGLE_CLASSES + shared % SHARED_CLASSES)
+@dataclass
+class WordTree:
+    """Where each word stands. The frequent words are known by their hashes, in ascending order."""
+
+    levels: int
+    hashes: np.ndarray
+    #: Level and slot of each frequent word; a word without a slot of its own has the last level and slot -1.
+    word_levels: np.ndarray
+    word_slots: np.ndarray
+    #: Counts plus one of all words below each slot of each node, and one unknown word for each leaf.
+    sizes: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The position of each frequent word, and -1 for others."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at, -1)
+
+    def steps(self, hashes: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All steps from the root to the words: position of the word, node, and slot taken there."""
+        last = np.where(found < 0, self.levels - 1, self.word_levels[found]) if len(self.hashes) else np.full(len(found), self.levels - 1)
+        own = np.where(found < 0, -1, self.word_slots[found]) if len(self.hashes) else found
+        steps = []
+        on = np.arange(len(hashes))
+        for level in range(self.levels):
+            left = hashes[on]
+            nodes = (left & np.uint64(CLASSES**level - 1)).astype(np.int64) + _first_node(level)
+            classes = (left // np.uint64(CLASSES**level) % np.uint64(CLASSES)).astype(np.int64) + CLASSES
+            ends = last[on] == level
+            steps.append((on, nodes, np.where(ends & (own[on] >= 0), own[on], classes)))
+            on = on[~ends]
+        return tuple(map(np.concatenate, zip(*steps)))
+
+    def start(self) -> np.ndarray:
+        """Logarithms of the slots' shares, from which training begins: the model of single words."""
+        with np.errstate(divide="ignore"):
+            return np.maximum(np.log(self.sizes / self.sizes.sum(axis=1, keepdims=True)), _UNUSED).astype(np.float32)
+
+
+def word_tree(counts: DataFrame, distinct: int, hashes: np.ndarray, numbers: np.ndarray) -> WordTree:
+    """The tree for a table of word counts; ``hashes`` and ``numbers`` are those of its frequent words."""
+    levels = min(MAX_LEVELS, max(1, ceil(log(max(1, distinct / WORDS_PER_LEAF), CLASSES))))
+    leaf = F.xxhash64("word").bitwiseAND(F.lit(CLASSES**levels - 1).cast("long"))
+    below = counts.groupBy(leaf.alias("leaf")).agg(F.sum(F.col("n") + 1).alias("size")).toArrow()
+    leaves = np.ones(CLASSES**levels)
+    leaves[below["leaf"].to_numpy()] += below["size"].to_numpy()
+    sizes = np.zeros((_first_node(levels), SLOTS))
+    word_levels, word_slots = np.full(len(hashes), levels - 1), np.full(len(hashes), -1)
+    taken = [0] * len(sizes)
+    order = np.lexsort((hashes, -numbers))
+    for i, value in zip(order.tolist(), hashes[order].tolist()):
+        for level in range(levels):
+            node = _first_node(level) + value % CLASSES**level
+            if taken[node] < CLASSES:
+                word_levels[i], word_slots[i] = level, taken[node]
+                sizes[node, taken[node]] = numbers[i] + 1
+                leaves[value % len(leaves)] -= numbers[i] + 1
+                taken[node] += 1
+                break
+    for level in reversed(range(levels)):
+        nodes = slice(_first_node(level), _first_node(level + 1))
+        sizes[nodes, CLASSES:] = leaves.reshape(CLASSES, -1).T
+        leaves = sizes[nodes].sum(axis=1)
+    order = np.argsort(hashes)
+    return WordTree(levels, hashes[order], word_levels[order], word_slots[order], sizes)
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -75,91 +143,111 @@ def _tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     return words, np.array(starts, dtype=np.int64)
 
 
-def _features(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Three weight rows for each word, from the words before it in the same text."""
+def _contexts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Three features of each word, from the words before it in the same text."""
     end = _hashes([END])[0]
     before, skipped = np.roll(hashes, 1), np.roll(hashes, 2)
     before[starts] = skipped[starts] = end
     seconds = starts[np.diff(np.append(starts, len(hashes))) > 1] + 1
     skipped[seconds] = end
     both = before * np.uint64(0x9E3779B97F4A7C15) ^ skipped
-    kinds = [before, skipped ^ np.uint64(0xA5A5A5A5A5A5A5A5), both]
-    return np.stack([(k * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(40)) % FEATURE_ROWS for k in kinds]).astype(np.uint16)
+    return np.stack([before, skipped ^ np.uint64(0xA5A5A5A5A5A5A5A5), both])
+
+
+def _rows(contexts: np.ndarray, nodes: np.ndarray, number: int) -> np.ndarray:
+    """The rows of weights that the features of each step have at its node."""
+    mixed = (contexts ^ nodes.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(32)).astype(np.int64) & (number - 1)
 
 
-def _class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    shares = weights.take(rows[0], axis=0)
-    shares += weights.take(rows[1], axis=0)
-    shares += weights.take(rows[2], axis=0)
-    shares += weights[-1]
+def _slot_shares(weights: np.ndarray, start: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The probability of every slot at each step."""
+    shares = start.take(nodes, axis=0)
+    for own in rows:
+        shares += weights.take(own, axis=0)
     np.minimum(shares, 80, out=shares)
     np.exp(shares, out=shares)
-    shares /= shares @ np.ones((shares.shape[1], 1), dtype=np.float32)
+    shares /= shares @ np.ones((SLOTS, 1), dtype=np.float32)
     return shares
 
 
-def _improve(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step on a block of words, for the weights of all their features and those of every context.
+def _improve(weights: np.ndarray, squares: np.ndarray, start: np.ndarray, rows: np.ndarray, nodes: np.ndarray, slots: np.ndarray) -> None:
+    """One gradient step on a block of words, for the weights of all their features.
 
     Each row of weights has its own step size, which falls with the squares of its slopes.
     """
-    slope = _class_shares(weights, rows)
-    slope[np.arange(len(classes)), classes] -= 1
-    used = rows.ravel()
-    order = np.argsort(used, kind="stable")
-    ordered = used[order]
+    slope = _slot_shares(weights, start, rows, nodes)
+    slope[np.arange(len(slots)), slots] -= 1
+    used = np.sort(rows.ravel() << 32 | np.tile(np.arange(len(slots)), len(rows)))
+    ordered, steps = used >> 32, used & 0xFFFFFFFF
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    at = np.append(ordered[first].astype(np.int64), len(weights) - 1)
-    change = np.concatenate([np.add.reduceat(slope.take(order % len(classes), axis=0), first, axis=0), slope.sum(axis=0, keepdims=True)])
-    squares[at] += np.einsum("ij,ij->i", change, change) / change.shape[1]
-    weights[at] -= change * (LEARNING_RATE / np.sqrt(squares[at]))[:, None]
+    uses = np.diff(np.append(first, len(used)))
+    # Most rows are used once, and only the others need sums.
+    once, often = first[uses == 1], first[uses > 1]
+    _change(weights, squares, ordered[once], slope.take(steps[once], axis=0))
+    if len(often):
+        uses = uses[uses > 1]
+        shared = slope.take(steps[np.repeat(often - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())], axis=0)
+        _change(weights, squares, ordered[often], np.add.reduceat(shared, np.cumsum(uses) - uses, axis=0))
 
 
-def _summed(parts: DataFrame, number: int) -> tuple[int, np.ndarray | None]:
-    """The sum of weight tables, added up in groups on the executors until few are left."""
+def _change(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+    own = squares.take(rows) + np.einsum("ij,ij->i", slopes, slopes) / np.float32(SLOTS)
+    squares[rows] = own
+    slopes *= (np.float32(-LEARNING_RATE) / np.sqrt(own))[:, None]
+    slopes += weights.take(rows, axis=0)
+    weights[rows] = slopes
+
+
+def _averaged(parts: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The mean of the partitions' weights by the words they saw, each block of rows added up by one task."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = 0, None
+        words: Counter[int] = Counter()
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                table = np.frombuffer(row["weights"], dtype=np.float32)
-                words, total = words + row["words"], table if total is None else total + table
-        if words:
-            yield pa.RecordBatch.from_pydict({"words": [words], "weights": [total.tobytes()]})
+                block = np.frombuffer(row["weights"], dtype=np.float16).astype(np.float32) * np.float32(row["words"])
+                total[row["block"]] = total[row["block"]] + block if row["block"] in total else block
+                words[row["block"]] += row["words"]
+        for block, table in total.items():
+            mean = (table / np.float32(words[block])).astype(np.float16)
+            yield pa.RecordBatch.from_pydict({"block": [block], "words": [words[block]], "weights": [mean.tobytes()]}, schema=_SENT)
 
-    while number > _ADDED_AT_ONCE:
-        number = ceil(number / _ADDED_AT_ONCE)
-        parts = parts.repartition(number).mapInArrow(add, parts.schema)
-    rows = parts.collect()
-    return sum(r["words"] for r in rows), sum(np.frombuffer(r["weights"], dtype=np.float32) for r in rows) if rows else None
+    result = weights.copy()
+    for row in parts.repartition("block").mapInArrow(add, parts.schema).collect():
+        block = np.frombuffer(row["weights"], dtype=np.float16).reshape(-1, SLOTS)
+        result[row["block"] * _ROWS_SENT :][: len(block)] = block
+    return result
 
 
-def train_weights(texts: DataFrame, singles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Class weights for all feature rows, and a last row that every context has.
+_SENT = pa.schema([("block", pa.int32()), ("words", pa.int64()), ("weights", pa.binary())])
 
-    The last row starts from the classes' sizes, so that training begins at the model of single words.
-    """
-    weights = np.zeros((FEATURE_ROWS + 1, CLASSES), dtype=np.float32)
-    weights[-1] = np.log(np.maximum(sizes, 1) / np.maximum(sizes, 1).sum())
+
+def train_weights(texts: DataFrame, tree: WordTree, distinct: int) -> np.ndarray:
+    """Weights of all slots for each row that features are hashed to."""
+    rows = min(MAX_ROWS, 1 << max(10, ceil(log(max(1, distinct / WORDS_PER_ROW), 2))))
+    weights = np.zeros((rows, SLOTS), dtype=np.float32)
     for _ in range(PASSES):
-        sent = texts.sparkSession.sparkContext.broadcast(weights)
+        sent = texts.sparkSession.sparkContext.broadcast((tree, weights))
 
         def improved(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            own, squares, seen = sent.value.copy(), np.full(len(sent.value), 1e-2, dtype=np.float32), 0
+            tree, own = sent.value[0], sent.value[1].copy()
+            start, squares, seen = tree.start(), np.full(len(own), 1e-2, dtype=np.float32), 0
             for texts in (part for batch in batches for part in _slices(batch.column(0))):
                 words, starts = _tokens(texts)
                 hashes = _hashes(words)
-                rows, classes = _features(hashes, starts), word_classes(words, hashes, singles)
+                found, contexts = tree.find(hashes), _contexts(hashes, starts)
                 for i in range(0, len(words), _BLOCK):
-                    _improve(own, squares, rows[:, i : i + _BLOCK], classes[i : i + _BLOCK])
+                    at, nodes, slots = tree.steps(hashes[i : i + _BLOCK], found[i : i + _BLOCK])
+                    _improve(own, squares, start, _rows(contexts[:, i + at], nodes, len(own)), nodes, slots)
                 seen += len(words)
             if seen:
-                yield pa.RecordBatch.from_pydict({"words": [seen], "weights": [(own * np.float32(seen)).tobytes()]})
+                for i in range(0, len(own), _ROWS_SENT):
+                    block = own[i : i + _ROWS_SENT].astype(np.float16).tobytes()
+                    yield pa.RecordBatch.from_pydict({"block": [i // _ROWS_SENT], "words": [seen], "weights": [block]}, schema=_SENT)
 
-        parts = stored(texts.select("text").mapInArrow(improved, "words bigint, weights binary"), "weights")
-        seen, total = _summed(parts, parts.count())
-        if seen:
-            weights = (total / np.float32(seen)).reshape(weights.shape)
+        weights = _averaged(texts.select("text").mapInArrow(improved, "block int, words bigint, weights binary"), weights)
     return weights
 
 
@@ -182,9 +270,9 @@ class Model:
 
     train_tokens: int
     distinct: int
-    frequent: dict[bytes, float]
-    singles: np.ndarray
-    class_sizes: np.ndarray
+    tree: WordTree
+    #: Logarithms of the counts plus one of the tree's frequent words.
+    frequent: np.ndarray
     weights: np.ndarray
 
 
@@ -192,46 +280,49 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     """The model of a collection with a column ``text``, and the table of all its word counts."""
     counts = stored(word_counts(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    table = counts.where(F.col("n") * WORDS_PER_FREQUENT >= total).toArrow()
-    frequent = dict(zip(table["word"].to_pylist(), np.log10(table["n"].to_numpy() + 1).tolist()))
-    singles = _hashes([END, *[w for w, _ in sorted(frequent.items(), key=lambda x: (-x[1], x[0])) if w != END][: SINGLE_CLASSES - 1]])
+    table = counts.where(F.col("n") * WORDS_PER_FREQUENT >= total).select(F.xxhash64("word").alias("hash"), "n").toArrow()
+    hashes, numbers = table["hash"].to_numpy().astype(np.uint64), table["n"].to_numpy()
+    tree = word_tree(counts, distinct, hashes, numbers)
+    return Model(total, distinct, tree, np.log10(numbers[np.argsort(hashes)] + 1), train_weights(texts, tree, distinct)), counts
+
 
-    def classes(words: pa.Array) -> pa.Array:
-        raws = utf8_texts(words)
-        return pa.array(word_classes(raws, _hashes(raws), singles) if raws else [], pa.int32())
+def leaf_scores(model: Model, start: np.ndarray, hashes: np.ndarray, starts: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """For each word, the log10 probability of its leaf in context less the logarithm of the leaf's size.
 
-    grouped = counts.groupBy(F.arrow_udf(classes, "int")("word").alias("class")).agg(F.sum(F.col("n") + 1).alias("size"))
-    sizes = np.concatenate([np.zeros(SINGLE_CLASSES), np.ones(SHARED_CLASSES)])
-    for number, size in grouped.collect():
-        sizes[number] += size
-    model = Model(total, distinct, frequent, singles, np.log10(np.maximum(sizes, 1)), train_weights(texts, singles, sizes))
-    return model, counts
+    With the logarithm of the word's count plus one added, this is the log10 probability of the word.
+    """
+    contexts, logs = _contexts(hashes, starts), np.empty(len(hashes))
+    for i in range(0, len(hashes), _BLOCK):
+        at, nodes, slots = model.tree.steps(hashes[i : i + _BLOCK], found[i : i + _BLOCK])
+        shares = _slot_shares(model.weights, start, _rows(contexts[:, i + at], nodes, len(model.weights)), nodes)
+        taken = np.log10(np.maximum(shares[np.arange(len(at)), slots], 1e-30))
+        block = logs[i : i + _BLOCK]
+        # Steps are in order of their levels, so the last one written is that to the leaf.
+        block[at] = np.log10(model.tree.sizes[nodes, slots])
+        block[:] = np.bincount(at, taken, len(block)) - block
+    return logs
 
 
 def _partial_scores(text: Column, model: Model, spark: SparkSession) -> Column:
     """What can be told of a text without the counts of rare words, and a list of its rare words."""
     sent = spark.sparkContext.broadcast(model)
 
-    def slice_scores(texts: pa.Array, model: Model) -> pa.StructArray:
+    def slice_scores(texts: pa.Array, model: Model, start: np.ndarray) -> pa.StructArray:
         words, starts = _tokens(texts)
         hashes = _hashes(words)
-        rows, classes = _features(hashes, starts), word_classes(words, hashes, model.singles)
-        shares = np.empty(len(words))
-        for i in range(0, len(words), _BLOCK):
-            own = classes[i : i + _BLOCK]
-            shares[i : i + _BLOCK] = _class_shares(model.weights, rows[:, i : i + _BLOCK])[np.arange(len(own)), own]
-        in_class = np.log10(np.maximum(shares, 1e-30)) - model.class_sizes[classes]
-        logs = np.fromiter(map(model.frequent.get, words, repeat(-1.0)), dtype=np.float64, count=len(words))
-        rare = np.flatnonzero(logs < 0)
+        found = model.tree.find(hashes)
+        logs = np.where(found < 0, 0, model.frequent[found]) if len(model.frequent) else np.zeros(len(words))
+        rare = np.flatnonzero(found < 0)
         bounds = np.append(starts, len(words))
-        known = np.add.reduceat((logs >= 0).astype(np.int64), starts)
+        known = np.add.reduceat((found >= 0).astype(np.int64), starts)
         lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()), pa.array([words[i] for i in rare], pa.binary()))
-        sums = [np.add.reduceat(x, starts) for x in (np.maximum(logs, 0), in_class)]
+        sums = [np.add.reduceat(x, starts) for x in (logs, leaf_scores(model, start, hashes, starts, found))]
         return pa.StructArray.from_arrays([pa.array(np.diff(bounds)), pa.array(known), *map(pa.array, sums), lists], ["n_tokens", "n_known", "counts", "classes", "rare"])
 
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        start = sent.value.tree.start()
         for texts in batches:
-            yield pa.concat_arrays([slice_scores(part, sent.value) for part in _slices(texts)])
+            yield pa.concat_arrays([slice_scores(part, sent.value, start) for part in _slices(texts)])
 
     return F.arrow_udf(scored, "struct<n_tokens:bigint, n_known:bigint, counts:double, classes:double, rare:array<binary>>")(text)
 
@@ -240,8 +331,8 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, id_col: str =
     """One row per row of ``docs``: the id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text with its end, ``base_score`` that of single
-    words by their counts plus one. Null and empty texts consist of their end. Unknown words share
-    the probability of one word seen no time, in each class. Repeated rows are scored alike.
+    words by their counts plus one. Null and empty texts consist of their end. Unknown words have
+    the probability of one word seen no time, in each leaf. Repeated rows are scored alike.
     """
     parts = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), _partial_scores(F.col(text_col), model, docs.sparkSession).alias("p"))
     parts = stored(parts.select("id", "row", "p.*"), "scores")

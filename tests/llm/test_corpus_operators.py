@@ -289,10 +289,46 @@ def test_few_words_train_every_feature(spark):
     text = "red stone river morning"
     model, _ = maxent_scores.train(spark.createDataFrame([(text,)], "text string"))
     words, starts = maxent_scores._tokens(pa.array([text]))
-    for rows in maxent_scores._features(maxent_scores._hashes(words), starts):
+    contexts = maxent_scores._contexts(maxent_scores._hashes(words), starts)
+    for rows in maxent_scores._rows(contexts, np.zeros(len(words), dtype=np.int64), len(model.weights)):
         assert model.weights[rows].any(axis=1).all()
 
 
+def test_words_of_one_class_follow_their_contexts(spark):
+    """Two words of one class are told apart, and the probabilities of all words add up to one in every context."""
+    rng, hash_of = random.Random(6), lambda w: xxhash.xxh64_intdigest(w, 42)
+    first, second = [w for w in (f"v{i}" for i in range(99)) if hash_of(w) % 16 == 3][:2]
+    filler = lambda: " ".join(f"w{int(1500 * rng.random() ** 3)}" for _ in range(12))
+    texts = [f"{filler()} left {first} {filler()} right {second} {filler()}" for _ in range(600)]
+    texts += [" ".join(f"w{i}" for i in range(1500)) + 20 * " the of and to in is it on at by we he she they you i left right"] * 60
+    model, counts = maxent_scores.train(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(2))
+    tree, known = model.tree, {bytes(r.word): r.n for r in counts.collect()}
+    assert tree.levels == 2 and len(known) == model.distinct
+
+    def probabilities(before, words):
+        hashes = maxent_scores._hashes([x for w in words for x in (before, w, b"")])
+        leaves = maxent_scores.leaf_scores(model, tree.start(), hashes, np.arange(0, len(hashes), 3), tree.find(hashes))[1::3]
+        return dict(zip(words, 10 ** leaves * [known.get(w, 0) + 1 for w in words]))
+
+    unseen = {hash_of(w) % 256: w for w in (f"new{i}".encode() for i in range(4000))}
+    pair = [first.encode(), second.encode()]
+    hashes = maxent_scores._hashes(pair)
+    at, nodes, slots = tree.steps(hashes, tree.find(hashes))
+    assert len(unseen) == 256 and slots[0] == slots[1] >= maxent_scores.CLASSES
+    for before in (b"left", b"right", b"w7", b"new1"):
+        assert sum(probabilities(before, [*known, *unseen.values()]).values()) == pytest.approx(1, abs=1e-3)
+    left, right = probabilities(b"left", pair), probabilities(b"right", pair)
+    assert left[pair[0]] > 3 * left[pair[1]] and right[pair[1]] > 3 * right[pair[0]]
+
+
+def test_model_of_nothing_and_repeated_rows(spark):
+    nothing = spark.createDataFrame([], "text string")
+    docs = spark.createDataFrame([(1, "some words"), (1, "some words"), (None, None)], "doc_id long, text string")
+    rows = maxent_scores.score_texts(docs, *maxent_scores.train(nothing)).collect()
+    assert sorted((r.n_tokens, r.n_known) for r in rows) == [(1, 0), (3, 0), (3, 0)]
+    assert len({r.score for r in rows if r.doc_id}) == 1 and all(r.score < 0 and r.base_score == 0 for r in rows)
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_tables(spark, docs):
     import corpus_pipeline
 
