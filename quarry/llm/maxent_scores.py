@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from math import ceil, log, log10
 
 import numpy as np
@@ -52,7 +53,7 @@ _UNUSED = -60.0
 
 def _hashes(words: list[bytes]) -> np.ndarray:
     """The same hashes as Spark's ``xxhash64``, unsigned."""
-    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), dtype=np.uint64, count=len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(42)), dtype=np.uint64, count=len(words))
 
 
 def _first_node(level: int) -> int:
@@ -160,15 +161,15 @@ def _rows(contexts: np.ndarray, nodes: np.ndarray, number: int) -> np.ndarray:
     return (mixed >> np.uint64(32)).astype(np.int64) & (number - 1)
 
 
-def _slot_shares(weights: np.ndarray, start: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """The probability of every slot at each step."""
-    shares = start.take(nodes, axis=0)
+def _slot_weights(weights: np.ndarray, start: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What every slot weighs at each step, and the sums by which to divide for probabilities."""
+    slots = start.take(nodes, axis=0)
     for own in rows:
-        shares += weights.take(own, axis=0)
-    np.minimum(shares, 80, out=shares)
-    np.exp(shares, out=shares)
-    shares /= shares @ np.ones((SLOTS, 1), dtype=np.float32)
-    return shares
+        slots += weights.take(own, axis=0)
+    if slots.size and slots.max() > 80:
+        np.minimum(slots, 80, out=slots)
+    np.exp(slots, out=slots)
+    return slots, slots @ np.ones((SLOTS, 1), dtype=np.float32)
 
 
 def _improve(weights: np.ndarray, squares: np.ndarray, start: np.ndarray, rows: np.ndarray, nodes: np.ndarray, slots: np.ndarray) -> None:
@@ -176,7 +177,8 @@ def _improve(weights: np.ndarray, squares: np.ndarray, start: np.ndarray, rows:
 
     Each row of weights has its own step size, which falls with the squares of its slopes.
     """
-    slope = _slot_shares(weights, start, rows, nodes)
+    slope, sums = _slot_weights(weights, start, rows, nodes)
+    slope /= sums
     slope[np.arange(len(slots)), slots] -= 1
     used = np.sort(rows.ravel() << 32 | np.tile(np.arange(len(slots)), len(rows)))
     ordered, steps = used >> 32, used & 0xFFFFFFFF
@@ -294,8 +296,8 @@ def leaf_scores(model: Model, start: np.ndarray, hashes: np.ndarray, starts: np.
     contexts, logs = _contexts(hashes, starts), np.empty(len(hashes))
     for i in range(0, len(hashes), _BLOCK):
         at, nodes, slots = model.tree.steps(hashes[i : i + _BLOCK], found[i : i + _BLOCK])
-        shares = _slot_shares(model.weights, start, _rows(contexts[:, i + at], nodes, len(model.weights)), nodes)
-        taken = np.log10(np.maximum(shares[np.arange(len(at)), slots], 1e-30))
+        weighed, sums = _slot_weights(model.weights, start, _rows(contexts[:, i + at], nodes, len(model.weights)), nodes)
+        taken = np.log10(np.maximum(weighed[np.arange(len(at)), slots] / sums[:, 0], 1e-30))
         block = logs[i : i + _BLOCK]
         # Steps are in order of their levels, so the last one written is that to the leaf.
         block[at] = np.log10(model.tree.sizes[nodes, slots])
