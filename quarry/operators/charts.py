@@ -14,6 +14,7 @@ from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -30,6 +31,11 @@ JSONLD_SCHEMA = (
 )
 LIST_SCHEMA = "page_id bigint, li_position int, rank int, title string, rating double, votes string, item_id string, url string"
 
+ITEM_FIELDS = pa.schema(
+    [("page_id", pa.int64()), ("li_position", pa.int32()), ("title", pa.string()), ("rating", pa.float64()), ("votes", pa.string()), ("href", pa.string())]
+)
+PAGES_AT_ONCE = 16
+
 
 @pandas_udf(StringType())
 def unescape_html(texts: pd.Series) -> pd.Series:
@@ -206,19 +212,22 @@ def parse_list_items(page_url: str, page_html: str, href_part="/title/tt", link_
     return out
 
 
-def list_items(pages: DataFrame) -> DataFrame:
-    """One row per list item that holds a title link, parsed per page in Python."""
+def parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The list items of pages with ``page_id``, ``url`` and ``html``.
+
+    Few pages at a time become Python texts, as these take several times the memory of the batch.
+    """
+    for part in (batch.slice(i, PAGES_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, PAGES_AT_ONCE)):
+        pages = zip(*(part[name].to_pylist() for name in ("page_id", "url", "html")))
+        rows = [(page_id, *item) for page_id, url, body in pages for item in parse_list_items(url, body)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), ITEM_FIELDS)], schema=ITEM_FIELDS)
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for page_id, url, body in zip(batch["page_id"], batch["url"], batch["html"]):
-                for pos, title, rating, votes, href in parse_list_items(url, body):
-                    rows.append((page_id, pos, title, rating, votes, href))
-            yield pd.DataFrame(rows, columns=["page_id", "li_position", "title", "rating", "votes", "href"])
 
-    raw = pages.select("page_id", "url", "html").mapInPandas(
-        parse, "page_id bigint, li_position int, title string, rating double, votes string, href string"
+def list_items(pages: DataFrame) -> DataFrame:
+    """One row per list item that holds a title link, parsed per page in Python."""
+    raw = pages.select("page_id", "url", "html").mapInArrow(
+        parse_pages, "page_id bigint, li_position int, title string, rating double, votes string, href string"
     )
     item_id, rank, url = link_fields("href")
     return raw.select("page_id", "li_position", rank.alias("rank"), "title", "rating", "votes", item_id.alias("item_id"), url.alias("url"))

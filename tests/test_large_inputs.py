@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
+from quarry.operators import charts
 from quarry.sources.text_files import read_lines
 
 
@@ -15,3 +18,12 @@ def test_a_task_reads_lines_of_many_small_files(spark, tmp_path):
     lines = read_lines(spark, _small_files(tmp_path))
     assert len(lines.inputFiles()) < 20
     assert sorted(int(r.line) for r in lines.where("line_number = 1").collect()) == list(range(300))
+
+
+def test_few_pages_are_parsed_at_once():
+    html = "<ul><li><a href='/title/tt1/'>A &amp; B</a></li></ul>"
+    n = 2 * charts.PAGES_AT_ONCE
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "url": ["http://x.example/"] * n, "html": [html] * (n - 1) + [None]})
+    parts = [part.to_pylist() for part in charts.parse_pages(iter([pages]))]
+    assert [len(part) for part in parts] == [charts.PAGES_AT_ONCE, charts.PAGES_AT_ONCE - 1]
+    assert parts[0][3] == {"page_id": 3, "li_position": 1, "title": "A & B", "rating": None, "votes": None, "href": "http://x.example/title/tt1/"}
