@@ -5,6 +5,8 @@ from __future__ import annotations
 import pyarrow as pa
 
 from quarry.operators import charts
+from quarry.plans import storage
+from quarry.session import work_dir
 from quarry.sources.text_files import read_lines
 
 
@@ -27,3 +29,10 @@ def test_few_pages_are_parsed_at_once():
     parts = [part.to_pylist() for part in charts.parse_pages(iter([pages]))]
     assert [len(part) for part in parts] == [charts.PAGES_AT_ONCE, charts.PAGES_AT_ONCE - 1]
     assert parts[0][3] == {"page_id": 3, "li_position": 1, "title": "A & B", "rating": None, "votes": None, "href": "http://x.example/title/tt1/"}
+
+
+def test_text_formats_are_compressed(spark):
+    rows = [(1, ' a "b"\n,c\t'), (2, None), (3, "é")]
+    kept = storage.convert_format(spark, spark.createDataFrame(rows, "n int, s string"), work_dir(spark, "formats"))
+    assert sorted(map(tuple, kept.collect())) == rows
+    assert all(name.endswith(".csv.lz4") for name in kept.inputFiles())
