@@ -162,9 +162,13 @@ def city_category_rank(df: DataFrame) -> DataFrame:
 
 
 def exact_dedup(df: DataFrame, cols: Sequence[str] | None = None, name: str = "copies") -> DataFrame:
-    """One row per distinct combination of ``cols`` (all by default) with its copy count."""
+    """One row per distinct combination of ``cols`` (all by default) with its copy count.
+
+    Most rows have no copy, so tasks that read the table would hold all their rows to combine few.
+    Equal rows are therefore brought together first, and each task counts a small share of them.
+    """
     keys = list(cols) if cols else df.columns
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def preview(df: DataFrame, n: int, order: Sequence) -> DataFrame:

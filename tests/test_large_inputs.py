@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 
 from quarry.operators import charts
+from quarry.operators.sales import exact_dedup
 from quarry.plans import storage
 from quarry.session import work_dir
 from quarry.sources.text_files import read_lines
@@ -36,3 +37,10 @@ def test_text_formats_are_compressed(spark):
     kept = storage.convert_format(spark, spark.createDataFrame(rows, "n int, s string"), work_dir(spark, "formats"))
     assert sorted(map(tuple, kept.collect())) == rows
     assert all(name.endswith(".csv.lz4") for name in kept.inputFiles())
+
+
+def test_rows_are_brought_together_before_copies_are_counted(spark):
+    counted = exact_dedup(spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (2, "a")], "n int, s string"))
+    assert sorted((r.n, r.s or "", r.copies) for r in counted.collect()) == [(1, "", 2), (1, "a", 2), (2, "a", 1)]
+    plan = exact_dedup(spark.range(5))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.split("Exchange", 1)[1]
