@@ -23,6 +23,12 @@ def test_a_task_reads_lines_of_many_small_files(spark, tmp_path):
     assert sorted(int(r.line) for r in lines.where("line_number = 1").collect()) == list(range(300))
 
 
+def test_a_task_reads_many_small_texts(spark, tmp_path):
+    texts = storage.read_text_files(spark, _small_files(tmp_path))
+    assert len(texts.inputFiles()) < 8
+    assert sorted((r.file.rsplit("/", 1)[1], r.text) for r in texts.collect()) == sorted((f"{i}.txt", f"{i}\nend") for i in range(300))
+
+
 def test_few_pages_are_parsed_at_once():
     html = "<ul><li><a href='/title/tt1/'>A &amp; B</a></li></ul>"
     n = 2 * charts.PAGES_AT_ONCE
