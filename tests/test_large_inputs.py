@@ -8,6 +8,7 @@ from quarry.operators import charts
 from quarry.operators.sales import exact_dedup
 from quarry.plans import storage
 from quarry.session import work_dir
+from quarry.sources import csv_files
 from quarry.sources.text_files import read_lines
 
 
@@ -45,6 +46,14 @@ def test_text_formats_are_compressed(spark):
     assert all(name.endswith(".csv.lz4") for name in kept.inputFiles())
 
 
+def test_csv_files_have_a_greatest_length(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
+    out = work_dir(spark, "lengths")
+    csv_files.write_plain_csv(spark.range(5).coalesce(1), out)
+    kept = csv_files.read_plain_csv(spark, out, "id long")
+    assert len(kept.inputFiles()) == 3 and sorted(r.id for r in kept.collect()) == list(range(5))
+
+
 def test_rows_are_brought_together_before_copies_are_counted(spark):
     counted = exact_dedup(spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (2, "a")], "n int, s string"))
     assert sorted((r.n, r.s or "", r.copies) for r in counted.collect()) == [(1, "", 2), (1, "a", 2), (2, "a", 1)]
