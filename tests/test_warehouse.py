@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from threading import Barrier
 
 from quarry.plans import payroll, sales, storage, warehouse
 from quarry.session import work_dir
@@ -42,3 +43,15 @@ def test_reporting_database_is_replaced_by_each_run(spark, small):
     assert counts["sales"] + spark.table("reporting_test.rejected_sales").count() == raw
     assert counts["payroll"] == sum(r.head_count for r in payroll.payroll_salary_statistics(spark, small).collect())
     assert spark.table("reporting_test.staff").schema["salary"].dataType.simpleString() == "decimal(10,2)"
+
+
+def test_sources_are_written_side_by_side(spark, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    def source(name):
+        both.wait()
+        return {name: spark.range(3)}
+
+    monkeypatch.setattr(warehouse, "_sources", lambda *_: [lambda: source("a"), lambda: source("b")])
+    monkeypatch.setattr(warehouse, "TABLES", ("a", "b"))
+    assert {r.table_name: r.loaded_rows for r in warehouse.warehouse_build(spark, "", "side_by_side_test").collect()} == {"a": 3, "b": 3}
