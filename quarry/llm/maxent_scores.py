@@ -14,8 +14,8 @@ its own texts, and the results are averaged by the number of words they saw.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import repeat
 from math import ceil, log, log10
 
@@ -31,6 +31,7 @@ from quarry.sources.tables import read_table, stored
 #: Slots of a node: the first half for single words, the others for classes.
 SLOTS = 32
 CLASSES = SLOTS // 2
+CLASS_BITS = CLASSES.bit_length() - 1
 #: The tree gets deeper until about so many distinct words share a leaf, or it has this many levels.
 WORDS_PER_LEAF = 64
 MAX_LEVELS = 5
@@ -46,6 +47,11 @@ LEARNING_RATE = 0.15
 #: Stands for the end of a text among its words.
 END = b""
 _BLOCK = 2048
+#: Bits for the number of a step within a block, which has up to MAX_LEVELS for each word. Rows take the rest of 32 bits.
+_STEP_BITS = 14
+_STEPS_AT_ONCE = 2048
+#: Steps are found for so many words at once, a multiple of the block.
+_WORDS_AT_ONCE = 32 * _BLOCK
 _TEXTS_AT_ONCE = 128
 _ROWS_SENT = 512
 _UNUSED = -60.0
@@ -56,6 +62,15 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(42)), dtype=np.uint64, count=len(words))
 
 
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A copy whose rows fill whole cache lines, as rows in random order are read twice as fast then."""
+    room = np.empty(table.size + SLOTS, dtype=np.float32)
+    first = -room.ctypes.data % (4 * SLOTS) // 4
+    copy = room[first : first + table.size].reshape(table.shape)
+    copy[:] = table
+    return copy
+
+
 def _first_node(level: int) -> int:
     return (CLASSES**level - 1) // (CLASSES - 1)
 
@@ -66,7 +81,8 @@ class WordTree:
 
     levels: int
     hashes: np.ndarray
-    #: Level and slot of each frequent word; a word without a slot of its own has the last level and slot -1.
+    #: Level and slot of each frequent word, and behind them those of all others; a word without a slot of its own
+    #: has the last level and slot -1.
     word_levels: np.ndarray
     word_slots: np.ndarray
     #: Counts plus one of all words below each slot of each node, and one unknown word for each leaf.
@@ -81,23 +97,24 @@ class WordTree:
 
     def steps(self, hashes: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All steps from the root to the words: position of the word, node, and slot taken there."""
-        last = np.where(found < 0, self.levels - 1, self.word_levels[found]) if len(self.hashes) else np.full(len(found), self.levels - 1)
-        own = np.where(found < 0, -1, self.word_slots[found]) if len(self.hashes) else found
+        path = (hashes & np.uint64(CLASSES**self.levels - 1)).astype(np.int64)
+        last, own = self.word_levels.take(found), self.word_slots.take(found)
         steps = []
         on = np.arange(len(hashes))
         for level in range(self.levels):
-            left = hashes[on]
-            nodes = (left & np.uint64(CLASSES**level - 1)).astype(np.int64) + _first_node(level)
-            classes = (left // np.uint64(CLASSES**level) % np.uint64(CLASSES)).astype(np.int64) + CLASSES
-            ends = last[on] == level
-            steps.append((on, nodes, np.where(ends & (own[on] >= 0), own[on], classes)))
-            on = on[~ends]
+            nodes = (path & (CLASSES**level - 1)) + _first_node(level)
+            slots = (path >> CLASS_BITS * level & (CLASSES - 1)) + CLASSES
+            ends = np.flatnonzero((last == level) & (own >= 0))
+            slots[ends] = own.take(ends)
+            steps.append((on, nodes, slots))
+            further = np.flatnonzero(last > level)
+            on, path, last, own = (x.take(further) for x in (on, path, last, own))
         return tuple(map(np.concatenate, zip(*steps)))
 
     def start(self) -> np.ndarray:
         """Logarithms of the slots' shares, from which training begins: the model of single words."""
         with np.errstate(divide="ignore"):
-            return np.maximum(np.log(self.sizes / self.sizes.sum(axis=1, keepdims=True)), _UNUSED).astype(np.float32)
+            return _aligned(np.maximum(np.log(self.sizes / self.sizes.sum(axis=1, keepdims=True)), _UNUSED))
 
 
 def word_tree(counts: DataFrame, distinct: int, hashes: np.ndarray, numbers: np.ndarray) -> WordTree:
@@ -125,7 +142,7 @@ def word_tree(counts: DataFrame, distinct: int, hashes: np.ndarray, numbers: np.
         sizes[nodes, CLASSES:] = leaves.reshape(CLASSES, -1).T
         leaves = sizes[nodes].sum(axis=1)
     order = np.argsort(hashes)
-    return WordTree(levels, hashes[order], word_levels[order], word_slots[order], sizes)
+    return WordTree(levels, hashes[order], np.append(word_levels[order], levels - 1), np.append(word_slots[order], -1), sizes)
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -161,11 +178,26 @@ def _rows(contexts: np.ndarray, nodes: np.ndarray, number: int) -> np.ndarray:
     return (mixed >> np.uint64(32)).astype(np.int64) & (number - 1)
 
 
-def _slot_weights(weights: np.ndarray, start: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What every slot weighs at each step, and the sums by which to divide for probabilities."""
+def _blocks(tree: WordTree, hashes: np.ndarray, found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The steps to a block of words at a time."""
+    for i in range(0, len(hashes), _WORDS_AT_ONCE):
+        at, nodes, slots = tree.steps(hashes[i : i + _WORDS_AT_ONCE], found[i : i + _WORDS_AT_ONCE])
+        numbers = (at // _BLOCK).astype(np.uint8)
+        order = np.argsort(numbers, kind="stable")
+        at, nodes, slots = at.take(order) + i, nodes.take(order), slots.take(order)
+        ends = np.cumsum(np.bincount(numbers)).tolist()
+        for block in map(slice, [0, *ends], ends):
+            yield at[block], nodes[block], slots[block]
+
+
+def _slot_weights(start: np.ndarray, nodes: np.ndarray, weighed: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What every slot weighs at each step, and the sums by which to divide for probabilities.
+
+    ``weighed`` has the weights of each kind of feature at all steps.
+    """
     slots = start.take(nodes, axis=0)
-    for own in rows:
-        slots += weights.take(own, axis=0)
+    for own in weighed:
+        slots += own
     if slots.size and slots.max() > 80:
         np.minimum(slots, 80, out=slots)
     np.exp(slots, out=slots)
@@ -177,28 +209,59 @@ def _improve(weights: np.ndarray, squares: np.ndarray, start: np.ndarray, rows:
 
     Each row of weights has its own step size, which falls with the squares of its slopes.
     """
-    slope, sums = _slot_weights(weights, start, rows, nodes)
+    weighed = [weights.take(own, axis=0) for own in rows]
+    slope, sums = _slot_weights(start, nodes, weighed)
     slope /= sums
-    slope[np.arange(len(slots)), slots] -= 1
-    used = np.sort(rows.ravel() << 32 | np.tile(np.arange(len(slots)), len(rows)))
-    ordered, steps = used >> 32, used & 0xFFFFFFFF
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    uses = np.diff(np.append(first, len(used)))
-    # Most rows are used once, and only the others need sums.
-    once, often = first[uses == 1], first[uses > 1]
-    _change(weights, squares, ordered[once], slope.take(steps[once], axis=0))
-    if len(often):
-        uses = uses[uses > 1]
-        shared = slope.take(steps[np.repeat(often - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())], axis=0)
-        _change(weights, squares, ordered[often], np.add.reduceat(shared, np.cumsum(uses) - uses, axis=0))
-
-
-def _change(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
-    own = squares.take(rows) + np.einsum("ij,ij->i", slopes, slopes) / np.float32(SLOTS)
-    squares[rows] = own
-    slopes *= (np.float32(-LEARNING_RATE) / np.sqrt(own))[:, None]
-    slopes += weights.take(rows, axis=0)
-    weights[rows] = slopes
+    slope.reshape(-1)[np.arange(0, slope.size, SLOTS) + slots] -= 1
+    # Most rows are used once. The others need sums of their slopes, and are written last.
+    often, steps, first = _used_often(rows)
+    shared, shared_squares = weights.take(often, axis=0), squares.take(often)
+    once_squares = squares.take(rows)
+    once_squares += _mean_squares(slope)
+    squares[rows.ravel()] = once_squares.ravel()
+    change = np.empty_like(slope)
+    for own, known, rates in zip(rows, weighed, np.float32(LEARNING_RATE) / np.sqrt(once_squares)):
+        known -= np.multiply(slope, rates[:, None], out=change)
+        _put_rows(weights, own, known)
+    slope = _group_sums(slope, steps, first)
+    shared_squares += _mean_squares(slope)
+    squares[often] = shared_squares
+    shared -= slope * (np.float32(LEARNING_RATE) / np.sqrt(shared_squares))[:, None]
+    _put_rows(weights, often, shared)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, faster as each row is moved as one item."""
+    table.view(f"V{4 * SLOTS}").reshape(-1).put(rows, values.view(f"V{4 * SLOTS}"), mode="clip")
+
+
+def _mean_squares(slopes: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", slopes, slopes) / np.float32(SLOTS)
+
+
+def _used_often(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that occur more than once, the steps that use them, row by row, and where each row's steps begin."""
+    used = (rows << _STEP_BITS | np.arange(rows.shape[1])).astype(np.uint32).ravel()
+    used.sort()
+    ordered = used >> _STEP_BITS
+    same = ordered[1:] == ordered[:-1]
+    shared = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    first = np.flatnonzero(~np.append(False, same).take(shared))
+    return ordered.take(shared.take(first)).astype(np.int64), used.take(shared).astype(np.int64) & (1 << _STEP_BITS) - 1, first
+
+
+def _group_sums(slopes: np.ndarray, steps: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of the slopes at each group's steps. Groups have two steps or more, and most have two."""
+    sums = slopes.take(steps.take(first), axis=0)
+    sums += slopes.take(steps.take(first + 1), axis=0)
+    others = np.diff(first, append=len(steps)) - 2
+    larger = np.flatnonzero(others)
+    if len(larger):
+        left = np.ones(len(steps), dtype=bool)
+        left[first] = left[first + 1] = False
+        others = others.take(larger)
+        sums[larger] += np.add.reduceat(slopes.take(steps[left], axis=0), np.cumsum(others) - others, axis=0)
+    return sums
 
 
 def _averaged(parts: DataFrame, weights: np.ndarray) -> np.ndarray:
@@ -234,15 +297,14 @@ def train_weights(texts: DataFrame, tree: WordTree, distinct: int) -> np.ndarray
         sent = texts.sparkSession.sparkContext.broadcast((tree, weights))
 
         def improved(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            tree, own = sent.value[0], sent.value[1].copy()
+            tree, own = sent.value[0], _aligned(sent.value[1])
             start, squares, seen = tree.start(), np.full(len(own), 1e-2, dtype=np.float32), 0
             for texts in (part for batch in batches for part in _slices(batch.column(0))):
                 words, starts = _tokens(texts)
                 hashes = _hashes(words)
                 found, contexts = tree.find(hashes), _contexts(hashes, starts)
-                for i in range(0, len(words), _BLOCK):
-                    at, nodes, slots = tree.steps(hashes[i : i + _BLOCK], found[i : i + _BLOCK])
-                    _improve(own, squares, start, _rows(contexts[:, i + at], nodes, len(own)), nodes, slots)
+                for at, nodes, slots in _blocks(tree, hashes, found):
+                    _improve(own, squares, start, _rows(contexts.take(at, axis=1), nodes, len(own)), nodes, slots)
                 seen += len(words)
             if seen:
                 for i in range(0, len(own), _ROWS_SENT):
@@ -294,14 +356,20 @@ def leaf_scores(model: Model, start: np.ndarray, hashes: np.ndarray, starts: np.
     With the logarithm of the word's count plus one added, this is the log10 probability of the word.
     """
     contexts, logs = _contexts(hashes, starts), np.empty(len(hashes))
-    for i in range(0, len(hashes), _BLOCK):
-        at, nodes, slots = model.tree.steps(hashes[i : i + _BLOCK], found[i : i + _BLOCK])
-        weighed, sums = _slot_weights(model.weights, start, _rows(contexts[:, i + at], nodes, len(model.weights)), nodes)
-        taken = np.log10(np.maximum(weighed[np.arange(len(at)), slots] / sums[:, 0], 1e-30))
-        block = logs[i : i + _BLOCK]
+    for i in range(0, len(hashes), _WORDS_AT_ONCE):
+        part = slice(i, i + _WORDS_AT_ONCE)
+        at, nodes, slots = model.tree.steps(hashes[part], found[part])
+        taken = np.empty(len(at))
+        for k in range(0, len(at), _STEPS_AT_ONCE):
+            steps = slice(k, k + _STEPS_AT_ONCE)
+            rows = _rows(contexts.take(at[steps] + i, axis=1), nodes[steps], len(model.weights))
+            weighed, sums = _slot_weights(start, nodes[steps], (model.weights.take(own, axis=0) for own in rows))
+            taken[steps] = weighed.take(np.arange(0, weighed.size, SLOTS) + slots[steps]) / sums[:, 0]
         # Steps are in order of their levels, so the last one written is that to the leaf.
-        block[at] = np.log10(model.tree.sizes[nodes, slots])
-        block[:] = np.bincount(at, taken, len(block)) - block
+        last = np.empty(len(hashes[part]), dtype=np.int64)
+        last[at] = np.arange(len(at))
+        sizes = model.tree.sizes.take((nodes * SLOTS + slots).take(last))
+        logs[part] = np.bincount(at, np.log10(np.maximum(taken, 1e-30)), len(last)) - np.log10(sizes)
     return logs
 
 
@@ -322,9 +390,9 @@ def _partial_scores(text: Column, model: Model, spark: SparkSession) -> Column:
         return pa.StructArray.from_arrays([pa.array(np.diff(bounds)), pa.array(known), *map(pa.array, sums), lists], ["n_tokens", "n_known", "counts", "classes", "rare"])
 
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        start = sent.value.tree.start()
+        start, model = sent.value.tree.start(), replace(sent.value, weights=_aligned(sent.value.weights))
         for texts in batches:
-            yield pa.concat_arrays([slice_scores(part, sent.value, start) for part in _slices(texts)])
+            yield pa.concat_arrays([slice_scores(part, model, start) for part in _slices(texts)])
 
     return F.arrow_udf(scored, "struct<n_tokens:bigint, n_known:bigint, counts:double, classes:double, rare:array<binary>>")(text)
 

@@ -294,6 +294,27 @@ def test_few_words_train_every_feature(spark):
         assert model.weights[rows].any(axis=1).all()
 
 
+def test_gradient_step_sums_the_slopes_of_shared_rows():
+    """Against a plain version that goes through the steps one by one."""
+    rng = np.random.default_rng(7)
+    count, slots = 300, maxent_scores.SLOTS
+    weights, start = maxent_scores._aligned(rng.normal(size=(512, slots))), maxent_scores._aligned(rng.normal(size=(9, slots)))
+    squares = np.full(len(weights), 1e-2, dtype=np.float32)
+    rows, nodes, taken = rng.integers(0, 512, (3, count)), rng.integers(0, 9, count), rng.integers(0, slots, count)
+    rows[0, :40] = 5
+    slopes = np.exp(start[nodes] + weights[rows].sum(axis=0))
+    slopes /= slopes.sum(axis=1, keepdims=True)
+    slopes[np.arange(count), taken] -= 1
+    sums = np.zeros((512, slots))
+    for own in rows:
+        for row, slope in zip(own, slopes):
+            sums[row] += slope
+    want_squares = squares + (sums**2).mean(axis=1)
+    want = weights - maxent_scores.LEARNING_RATE * sums / np.sqrt(want_squares)[:, None]
+    maxent_scores._improve(weights, squares, start, rows, nodes, taken)
+    assert np.allclose(weights, want, atol=1e-4) and np.allclose(squares, want_squares, rtol=1e-4)
+
+
 def test_words_of_one_class_follow_their_contexts(spark):
     """Two words of one class are told apart, and the probabilities of all words add up to one in every context."""
     rng, hash_of = random.Random(6), lambda w: xxhash.xxh64_intdigest(w, 42)
