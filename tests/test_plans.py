@@ -44,6 +44,11 @@ def test_bodies_are_not_shuffled(spark, small, job):
     assert "first(body" not in below
 
 
+def test_pairing_runs_each_pattern_once(spark, small):
+    plan = posts.post_name_age_pairs(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 2
+
+
 def test_positions_take_one_scan_for_cuts(spark, small):
     assert "percentile_approx" not in _plan(staff.salary_row_number(spark, small))
 

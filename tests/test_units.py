@@ -77,6 +77,14 @@ def test_pair_matches_keeps_last(spark):
     assert got == {"Lena": None, "Oskar": "52"}
 
 
+def test_pair_matches_with_copies_and_missing_texts(spark):
+    # Made-up posts.
+    rows = [(1, "Ada is 36"), (1, "Ada is 36"), (2, None), (3, ""), (4, "12 and 7"), (5, "Kim, Kim"), (None, "Bo 123"), (None, "Bo 123")]
+    df = spark.createDataFrame(rows, "id long, body string")
+    pairs = [(r.id, r.name, r.age) for r in tm.pair_matches(df, "body", tm.CAPITALISED_WORD, tm.SHORT_NUMBER, "name", "age", unique="id").collect()]
+    assert sorted(pairs, key=str) == [(1, "Ada", "36"), (5, "Kim", None), (None, "Bo", "12")]
+
+
 def test_loose_email_backs_off(spark):
     # Made-up addresses.
     df = spark.createDataFrame([(1, "Bad: Abc@.com and @x plus sub@outlook .com today")], "id long, body string")
