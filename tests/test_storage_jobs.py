@@ -130,6 +130,18 @@ def test_load_reports_counts_and_routes_bad_rows(spark, caplog):
     assert sorted((str(r.price_amount), r.errors) for r in got.collect()) == [("1000.50", [])] * 2 + [("None", ["price_each", "order_date"])]
 
 
+@pytest.mark.parametrize("dates, counts", [([], (0, 0)), (["2019-01-31", None], (2, 0)), (["2019-02-30"] * 2, (0, 2))])
+def test_load_counts_rows_without_reading_the_tables_again(spark, monkeypatch, dates, counts):
+    out = work_dir(spark, "load")
+    rows = [(None, 1, "c", "p", 1, "5", date, "a", "2", "x", 1, "am") for date in dates]
+    write_plain_csv(spark.createDataFrame(rows, storage.SALES_SCHEMA), f"{out}/csv")
+    with monkeypatch.context() as m:
+        m.setattr(type(spark.range(0)), "count", lambda rows: pytest.fail("the rows are read again"))
+        got, found = storage.load_sales_csv(spark, f"{out}/csv", out)
+    assert (found["loaded"], found["quarantined"]) == counts
+    assert got.count() == len(dates)
+
+
 def test_clusters_need_a_shared_folder():
     require_local("local[4]")
     for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
